@@ -92,7 +92,7 @@ def to_integer(text: str | Column) -> Column:
 def parse_date(text: str | Column, formats: tuple[str, ...] | list[str]) -> Column:
     """Text read as a date with the first of ``formats`` that parses the whole value."""
     t = _col(text)
-    return F.coalesce(*[F.try_to_date(t, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
 def is_blank(text: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators.accuracy import accuracy_ratio
 from creditlens.operators.population import development_base as _development_base
-from creditlens.plans import bank, financials, grades
+from creditlens.plans import bank, bureau, financials, grades, screening, workbooks
 from creditlens.sources.tables import Lake
 
 
@@ -146,3 +146,141 @@ def grade_features(spark: SparkSession, root: str) -> DataFrame:
 def grade_features_skip_nulls(spark: SparkSession, root: str) -> DataFrame:
     """Grade features where the worse of two grades ignores a missing one."""
     return _grade_features(spark, root, skip_nulls=True)
+
+
+def bureau_report_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level fields of each loan bureau report."""
+    return bureau.report_fields(Lake(spark, root).reports_by_loan)
+
+
+def bureau_open_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Open accounts of every loan bureau report, one row each."""
+    parsed = bureau.parse_reports(Lake(spark, root).reports_by_loan)
+    return bureau.open_accounts(parsed, ["loan_id", "created_time"])
+
+
+def bureau_balance_months(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned monthly unsecured balances per loan and individual, numbered oldest first."""
+    parsed = bureau.parse_reports(Lake(spark, root).reports_by_loan)
+    return bureau.balance_months(parsed, bureau.LOAN_REPORTS)
+
+
+def bureau_features_by_individual(spark: SparkSession, root: str) -> DataFrame:
+    """The five loan bureau features per base loan and individual."""
+    lake = Lake(spark, root)
+    return bureau.features_by_individual(bureau.base_reports(_base(lake), lake.reports_by_loan),
+                                         bureau.LOAN_REPORTS)
+
+
+def partial_payment_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the last six months show a partial payment, per loan and individual."""
+    accounts = bureau_open_accounts(spark, root)
+    return bureau.payment_flags(accounts, ["loan_id", bureau.INDIVIDUAL])
+
+
+def open_card_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of open accounts and open unsecured credit-card accounts per loan and individual."""
+    accounts = bureau_open_accounts(spark, root)
+    return accounts.groupBy("loan_id", bureau.INDIVIDUAL).agg(
+        F.count(F.lit(1)).cast("long").alias("open_accounts"), F.sum("cc_ind").cast("long").alias("card_accounts"))
+
+
+def bureau_features_by_loan(spark: SparkSession, root: str) -> DataFrame:
+    """Per base loan: the five bureau features, worst over individuals."""
+    lake = Lake(spark, root)
+    out = bureau.bureau_features_by_loan(_base(lake), lake.reports_by_loan)
+    return out.select("loan_code", "def_ind", *bureau.FEATURES)
+
+
+def bureau_features_by_request(spark: SparkSession, root: str) -> DataFrame:
+    """The five bureau features per borrower, request date and individual."""
+    return bureau.bureau_features_by_request(Lake(spark, root).reports_by_request)
+
+
+def _family_tables(lake: Lake) -> dict[str, DataFrame]:
+    base = _base(lake)
+    return {
+        "bank": bank.bank_features(base, lake.bank_statements, lake.loans),
+        "financial": financials.financial_features(base, _financial_statements(lake)),
+        "grades": grades.grade_features(base, lake.grades),
+        "bureau": bureau.bureau_features_by_loan(base, lake.reports_by_loan),
+    }
+
+
+def screening_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact accuracy ratio and coverage of the 37 catalogued features."""
+    return screening.screening_report(spark, _family_tables(Lake(spark, root)))
+
+
+def accuracy_ratio_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy ratio and coverage of each catalogued feature per creation year."""
+    return screening.screening_by_vintage(spark, _family_tables(Lake(spark, root)))
+
+
+def approx_accuracy_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate accuracy ratios with exact coverage counts of the 37 features."""
+    return screening.approx_screening_report(spark, _family_tables(Lake(spark, root)))
+
+
+def approx_feature_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate decile cut points of each catalogued feature."""
+    return screening.feature_deciles(_family_tables(Lake(spark, root)))
+
+
+def workbook_file_list(spark: SparkSession, root: str) -> DataFrame:
+    """Workbook files a run would read, with officer folder and per-folder file number."""
+    return workbooks.workbook_files(Lake(spark, root).workbook_cells)
+
+
+def workbook_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Analysis-sheet cells of kept workbook files tagged with officer and file number."""
+    return workbooks.ingest(Lake(spark, root).workbook_cells)
+
+
+def workbook_header(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook: header values and the check that each label occurs once."""
+    return workbooks.header(Lake(spark, root).workbook_cells)
+
+
+def workbook_monthly_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook and month column: the 30 named metrics."""
+    return workbooks.monthly_matrix(Lake(spark, root).workbook_cells)
+
+
+def workbook_borrower_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook: holder name resolved to a borrower id."""
+    lake = Lake(spark, root)
+    return workbooks.borrower_resolution(workbooks.header(lake.workbook_cells), lake.aliases)
+
+
+def workbook_borrower_months(spark: SparkSession, root: str) -> DataFrame:
+    """Per borrower and month: SGD workbook sums and deposit-mix shares."""
+    lake = Lake(spark, root)
+    return workbooks.borrower_months(lake.workbook_cells, lake.aliases)
+
+
+def workbook_history_for_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Each base loan's borrower workbook months inside the six-month lookback."""
+    lake = Lake(spark, root)
+    hist = workbooks.history_for_loans(_base(lake), workbooks.borrower_months(lake.workbook_cells, lake.aliases))
+    return hist.select("loan_code", "borrower_id", "month", "lag", "in_l3m", "in_f3m")
+
+
+def _workbook_features(lake: Lake) -> DataFrame:
+    return workbooks.workbook_features(_base(lake), lake.workbook_cells, lake.aliases)
+
+
+def workbook_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per base loan: the 19 six-month workbook features."""
+    return _workbook_features(Lake(spark, root)).select("loan_code", *workbooks.FEATURES)
+
+
+def duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Workbook files whose Analysis sheets are cell-for-cell identical."""
+    return workbooks.duplicate_workbooks(Lake(spark, root).workbook_cells)
+
+
+def workbook_feature_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy ratio (positive when higher goes with default) and coverage of the workbook features."""
+    feats = _workbook_features(Lake(spark, root))
+    return screening.undirected_report(feats, list(workbooks.FEATURES))

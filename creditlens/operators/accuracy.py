@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.session import materialize
+
 _BIG = "decimal(38,0)"
 
 
@@ -69,13 +71,17 @@ def _quantile_probs(buckets: int) -> list[float]:
 
 
 def exact_accuracy(counts: DataFrame, by: list[str], *, buckets: int = 256,
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, materialize_counts: bool = True) -> DataFrame:
     """Exact AR statistics per ``by`` key from :func:`value_counts` output.
 
     Returns (by..., total, scored, defaults, ar_raw) where ``ar_raw`` is
     positive when higher values go with default, null unless both classes
-    are scored.
+    are scored. The counts are read by several branches, so by default they
+    are computed once and checkpointed (an action; see
+    :func:`creditlens.session.materialize`).
     """
+    if materialize_counts:
+        counts = materialize(counts)
     coverage = counts.groupBy(*by).agg(
         F.sum("rows").cast("long").alias("total"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)).cast("long").alias("scored"),
@@ -109,7 +115,7 @@ def exact_accuracy(counts: DataFrame, by: list[str], *, buckets: int = 256,
 
 
 def approx_accuracy(long: DataFrame, by: list[str], *, label: str = "def_ind", buckets: int = 4096,
-                    accuracy: int = 100000) -> DataFrame:
+                    accuracy: int = 100000, materialize_long: bool = True) -> DataFrame:
     """Approximate AR per ``by`` key without any per-value sort.
 
     Values are cut at approximate quantiles of the non-defaults. A value equal
@@ -119,6 +125,8 @@ def approx_accuracy(long: DataFrame, by: list[str], *, label: str = "def_ind", b
     non-defaults in the largest interval, about ``1 / buckets``. Each key
     reduces to at most ``2 * buckets`` rows before the running sum.
     """
+    if materialize_long:
+        long = materialize(long)
     scored = long.where(F.col("value").isNotNull())
     coverage = long.groupBy(*by).agg(
         F.count(F.lit(1)).cast("long").alias("total"),
