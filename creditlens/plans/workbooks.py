@@ -135,7 +135,8 @@ def monthly_matrix(cells: DataFrame) -> DataFrame:
         F.min("row").alias("anchor_row"))
     last_col = a.groupBy("path").agg(F.max("col").alias("last_col"))
     frame = anchors.join(last_col, "path", "inner")
-    columns = frame.select("path", "anchor_row", F.explode(F.sequence(F.lit(3), F.col("last_col") - 1)).alias("col"))
+    span = F.when(F.col("last_col") >= 4, F.sequence(F.lit(3), F.col("last_col") - 1)).otherwise(F.array().cast("array<int>"))
+    columns = frame.select("path", "anchor_row", F.explode(span).alias("col"))
     headings = a.join(frame.select("path", (F.col("anchor_row") - 1).alias("row")), ["path", "row"], "inner") \
         .select("path", "col", F.col("value").alias("heading"))
     months = (columns.join(headings, ["path", "col"], "left")
