@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators.accuracy import accuracy_ratio
 from creditlens.operators.population import development_base as _development_base
-from creditlens.plans import bank, bureau, financials, grades, screening, workbooks
+from creditlens.plans import bank, bureau, financials, grades, scorecard, screening, workbooks
 from creditlens.sources.tables import Lake
 
 
@@ -284,3 +284,13 @@ def workbook_feature_screening(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy ratio (positive when higher goes with default) and coverage of the workbook features."""
     feats = _workbook_features(Lake(spark, root))
     return screening.undirected_report(feats, list(workbooks.FEATURES))
+
+
+def scorecard_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a default-probability scorecard on the screened features; per base loan pd and points.
+
+    Fitting runs Spark jobs (an action) when this function is called.
+    """
+    table = scorecard.model_table(_family_tables(Lake(spark, root)))
+    model, filled = scorecard.fit_scorecard(table, list(scorecard.FEATURES))
+    return scorecard.score(model, filled, keep=["loan_code", "def_ind"])
