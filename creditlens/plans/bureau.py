@@ -43,16 +43,19 @@ class ReportGrain:
     """How one kind of report is keyed and cleaned.
 
     ``keys`` identify the report subject (individual excluded); ``tiebreak``
-    orders balance elements of one month; ``drop_dash_balances`` removes
-    balances whose text contains ``-`` before parsing.
+    lists (column, descending) pairs that order balance elements of one month;
+    ``drop_dash_balances`` removes balances whose text contains ``-`` before parsing.
     """
 
     keys: tuple[str, ...]
-    tiebreak: tuple[Column, ...]
+    tiebreak: tuple[tuple[str, bool], ...]
     drop_dash_balances: bool
 
+    def tiebreak_columns(self) -> list[Column]:
+        return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in self.tiebreak]
 
-LOAN_REPORTS = ReportGrain(("loan_id",), (F.col("created_time").desc(),), True)
+
+LOAN_REPORTS = ReportGrain(("loan_id",), (("created_time", True),), True)
 REQUEST_REPORTS = ReportGrain(("borrower_id", "cbs_request_date"), (), False)
 
 
@@ -116,7 +119,8 @@ def balance_months(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
     if grain.drop_dash_balances:
         cleaned = cleaned.where(~F.coalesce(text.contains("-"), F.lit(False)))
     cleaned = cleaned.withColumn("balance", to_number(text))
-    order = [F.col("month").asc(), *grain.tiebreak, F.col("position").asc(), F.col("balance").asc_nulls_first()]
+    order = [F.col("month").asc(), *grain.tiebreak_columns(), F.col("position").asc(),
+             F.col("balance").asc_nulls_first()]
     numbered = cleaned.withColumn("order", sequence_rank([*keys, INDIVIDUAL], order))
     return numbered.select(*keys, INDIVIDUAL, "order", "month", "balance").withColumns(ordinal_flags("order"))
 
