@@ -43,6 +43,30 @@ def convert_currency(amount: str | Column, currency: str | Column, rates: dict[s
     return _col(amount) * sgd_rate(currency, rates, as_decimal=as_decimal)
 
 
+def scaled_sgd(amount: str | Column, currency: str | Column, rates: dict[str, str] | None = None, *,
+               amount_scale: int = 2, rate_scale: int = 2) -> Column:
+    """Exact SGD amount as a scaled integer: ``amount * rate * 10**(amount_scale + rate_scale)``.
+
+    Money with ``amount_scale`` decimals times a rate with ``rate_scale``
+    decimals is an integer at the combined scale, so sums stay exact on plain
+    64-bit arithmetic inside generated code; wide decimal sums would fall back
+    to arbitrary-precision objects. Divide by :func:`money_scale` to read.
+    """
+    rates = SGD_RATES if rates is None else rates
+    cur = _col(currency)
+    unit = 10 ** rate_scale
+    basis = F.lit(unit).cast("long")
+    for code, rate in reversed(list(rates.items())):
+        basis = F.when(cur == F.lit(code), F.lit(int(Decimal(rate) * unit)).cast("long")).otherwise(basis)
+    cents = (_col(amount) * F.lit(10 ** amount_scale)).cast("long")
+    return cents * basis
+
+
+def money_scale(amount_scale: int = 2, rate_scale: int = 2) -> int:
+    """Divisor turning a :func:`scaled_sgd` integer back into SGD."""
+    return 10 ** (amount_scale + rate_scale)
+
+
 def month_lag(anchor: str | Column, date: str | Column) -> Column:
     """Whole calendar months from ``date`` to ``anchor``, ignoring the day.
 

@@ -34,21 +34,25 @@ def ordinal_flags(order: str | Column, months: int = 6, split: int = 3) -> dict[
     }
 
 
-def _is_decimal(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, T.DecimalType)
+def _is_exact(df: DataFrame, name: str, scales: dict[str, int]) -> bool:
+    return name in scales or isinstance(df.schema[name].dataType, T.DecimalType)
 
 
-def _mean(measure: Column, flag: Column, decimal: bool) -> Column:
-    """Mean of the non-null values inside the window; decimal input is summed exactly first."""
+def _as_double(x: Column, scale: int | None) -> Column:
+    return x.cast("double") if scale is None else x.cast("double") / F.lit(float(scale))
+
+
+def _mean(measure: Column, flag: Column, exact: bool, scale: int | None) -> Column:
+    """Mean of the non-null values inside the window; exact input is summed exactly first."""
     inside = F.when(flag, measure)
-    if decimal:
-        return F.try_divide(F.sum(inside).cast("double"), F.count(inside).cast("double"))
+    if exact:
+        return F.try_divide(_as_double(F.sum(inside), scale), F.count(inside).cast("double"))
     return F.avg(inside)
 
 
 def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[str, list[str]], *,
                  l6m: str = "in_l6m", l3m: str = "in_l3m", f3m: str = "in_f3m",
-                 on_zero: str = "null") -> DataFrame:
+                 on_zero: str = "null", scales: dict[str, int] | None = None) -> DataFrame:
     """Per ``by`` key, the requested statistics of each measure over the flagged windows.
 
     ``stats`` maps a measure to any of ``avg``, ``f3m``, ``l3m``, ``trend``,
@@ -57,7 +61,11 @@ def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[
     ``_sum_l6m``). Gaps are not zero-filled. ``l3m`` is null when the key has
     no F3M row, so the trend only exists with both halves. ``vol`` is
     ``(max - min) / max``. Zero denominators follow :func:`safe_divide`.
+    Decimal measures and integer measures listed in ``scales`` (value times
+    the scale, see :func:`creditlens.functions.expressions.scaled_sgd`) are
+    summed exactly and turned into doubles only at the end.
     """
+    scales = scales or {}
     aggs: list[Column] = [
         F.count(F.when(F.col(l6m), F.lit(1))).alias("_rows_l6m"),
         F.count(F.when(F.col(f3m), F.lit(1))).alias("_rows_f3m"),
@@ -65,13 +73,14 @@ def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[
     post: list[Column] = []
     for m in measures:
         want = set(stats.get(m, []))
-        dec = _is_decimal(df, m)
+        dec = _is_exact(df, m, scales)
+        sc = scales.get(m)
         x = F.col(m)
         if "avg" in want:
-            aggs.append(_mean(x, F.col(l6m), dec).alias(f"{m}_avg_l6m"))
+            aggs.append(_mean(x, F.col(l6m), dec, sc).alias(f"{m}_avg_l6m"))
         if want & {"f3m", "l3m", "trend"}:
-            aggs.append(_mean(x, F.col(f3m), dec).alias(f"_{m}_f3m"))
-            aggs.append(_mean(x, F.col(l3m), dec).alias(f"_{m}_l3m"))
+            aggs.append(_mean(x, F.col(f3m), dec, sc).alias(f"_{m}_f3m"))
+            aggs.append(_mean(x, F.col(l3m), dec, sc).alias(f"_{m}_l3m"))
         if want & {"max", "min", "vol"}:
             aggs.append(F.max(F.when(F.col(l6m), x)).alias(f"_{m}_max"))
             aggs.append(F.min(F.when(F.col(l6m), x)).alias(f"_{m}_min"))
@@ -81,6 +90,7 @@ def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[
 
     for m in measures:
         want = set(stats.get(m, []))
+        sc = scales.get(m)
         if "avg" in want:
             post.append(F.col(f"{m}_avg_l6m"))
         if want & {"f3m", "l3m", "trend"}:
@@ -95,12 +105,12 @@ def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[
         if want & {"max", "min", "vol"}:
             mx, mn = F.col(f"_{m}_max"), F.col(f"_{m}_min")
             if "max" in want:
-                post.append(mx.cast("double").alias(f"{m}_max"))
+                post.append(_as_double(mx, sc).alias(f"{m}_max"))
             if "min" in want:
-                post.append(mn.cast("double").alias(f"{m}_min"))
+                post.append(_as_double(mn, sc).alias(f"{m}_min"))
             if "vol" in want:
-                post.append(safe_divide((mx - mn).cast("double"), mx.cast("double"), on_zero).alias(f"{m}_vol_l6m"))
+                post.append(safe_divide(_as_double(mx - mn, sc), _as_double(mx, sc), on_zero).alias(f"{m}_vol_l6m"))
         if "sum" in want:
             total = F.when(F.col("_rows_l6m") > 0, F.coalesce(F.col(f"_{m}_sum"), F.lit(0)))
-            post.append(total.cast("double").alias(f"{m}_sum_l6m"))
+            post.append(_as_double(total, sc).alias(f"{m}_sum_l6m"))
     return grouped.select(*[F.col(k) for k in by], *post, F.col("_rows_l6m").alias("rows_l6m"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions.expressions import convert_currency, month_lag
+from creditlens.functions.expressions import money_scale, month_lag, scaled_sgd
 from creditlens.operators.timeseries import lookback_flags, window_stats
 
 MEASURES = ("deposit", "withdrawal", "balance")
@@ -56,12 +56,18 @@ def orphan_statements(statements: DataFrame, loans: DataFrame) -> DataFrame:
     return with_code.select(*statements.columns).unionByName(no_code)
 
 
+SCALE = money_scale()
+SCALES = {m: SCALE for m in SGD_MEASURES}
+
+
 def _rollup_exact(statements: DataFrame, loans: DataFrame) -> DataFrame:
-    """(loan_code, date) sums as exact decimals with the loan's creation date; future dates dropped."""
+    """(loan_code, date) sums, exact as scaled integers (see ``SCALE``), with the loan's creation
+    date; future dates dropped."""
     sums = (statements
             .where(F.col("loan_code").isNotNull() & F.col("date").isNotNull())
             .groupBy("loan_code", "date")
-            .agg(*[F.coalesce(F.sum(convert_currency(m, "currency")), F.lit(0)).alias(f"{m}_sgd") for m in MEASURES],
+            .agg(*[F.coalesce(F.sum(scaled_sgd(m, "currency")), F.lit(0).cast("long")).alias(f"{m}_sgd")
+                   for m in MEASURES],
                  F.count(F.lit(1)).alias("rows")))
     created = loans.select("loan_code", F.to_date("created_at").alias("created_at_date"))
     joined = sums.join(created, "loan_code", "left")
@@ -75,7 +81,8 @@ def statement_rollup(statements: DataFrame, loans: DataFrame) -> DataFrame:
     ``rows`` counts the statement rows. Codes that match no loan are kept.
     """
     r = _rollup_exact(statements, loans)
-    return r.select("loan_code", "date", *[F.col(m).cast("double").alias(m) for m in SGD_MEASURES],
+    return r.select("loan_code", "date", *[(F.col(m).cast("double") / F.lit(float(SCALE))).alias(m)
+                                           for m in SGD_MEASURES],
                     F.col("rows").cast("long"))
 
 
@@ -98,7 +105,8 @@ def bank_features(base: DataFrame, statements: DataFrame, loans: DataFrame, *, o
     months keep nulls. Extra base columns pass through."""
     lagged = _lagged_exact(statements, loans, months, split).join(base.select("loan_code"), "loan_code", "left_semi")
     stats = {m: ["avg", "f3m", "l3m", "trend", "max", "min", "vol"] for m in SGD_MEASURES}
-    feats = window_stats(lagged, ["loan_code"], list(SGD_MEASURES), stats, on_zero=on_zero).drop("rows_l6m")
+    feats = window_stats(lagged, ["loan_code"], list(SGD_MEASURES), stats, on_zero=on_zero,
+                         scales=SCALES).drop("rows_l6m")
     return base.join(feats, "loan_code", "left")
 
 
@@ -111,7 +119,7 @@ def statement_window_totals(base: DataFrame, statements: DataFrame, loans: DataF
     """Per base loan: six-month SGD deposit and withdrawal totals and the number of dates in the window."""
     lagged = _lagged_exact(statements, loans).join(base.select("loan_code"), "loan_code", "left_semi")
     stats = {"deposit_sgd": ["sum"], "withdrawal_sgd": ["sum"]}
-    feats = window_stats(lagged, ["loan_code"], ["deposit_sgd", "withdrawal_sgd"], stats)
+    feats = window_stats(lagged, ["loan_code"], ["deposit_sgd", "withdrawal_sgd"], stats, scales=SCALES)
     out = base.select("loan_code").join(feats, "loan_code", "left")
     return out.select("loan_code", "deposit_sgd_sum_l6m", "withdrawal_sgd_sum_l6m",
                       F.coalesce(F.col("rows_l6m"), F.lit(0)).cast("long").alias("dates_l6m"))

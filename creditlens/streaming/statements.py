@@ -15,21 +15,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlens import schemas
-from creditlens.functions.expressions import convert_currency
-from creditlens.plans.bank import MEASURES, SGD_MEASURES
+from creditlens.functions.expressions import scaled_sgd
+from creditlens.plans.bank import MEASURES, SCALE, SGD_MEASURES
 from creditlens.streaming.sinks import batch_folder_writer, latest_per_key, read_batches
 
-_SUM = T.DecimalType(38, 4)
+_SUM = T.LongType()
 STATE_SCHEMA = T.StructType(
     [T.StructField("loan_code", T.StringType()), T.StructField("date", T.DateType())]
     + [T.StructField(m, _SUM) for m in SGD_MEASURES] + [T.StructField("rows", T.LongType())])
 
 
 def rollup_updates(statements: DataFrame) -> DataFrame:
-    """Running (loan code, date) sums over a statement stream; nulls sum to 0."""
+    """Running (loan code, date) sums over a statement stream (exact scaled integers); nulls sum to 0."""
     return (statements.where(F.col("loan_code").isNotNull() & F.col("date").isNotNull())
             .groupBy("loan_code", "date")
-            .agg(*[F.coalesce(F.sum(convert_currency(m, "currency")), F.lit(0)).cast(_SUM).alias(f"{m}_sgd")
+            .agg(*[F.coalesce(F.sum(scaled_sgd(m, "currency")), F.lit(0).cast("long")).alias(f"{m}_sgd")
                    for m in MEASURES],
                  F.count(F.lit(1)).cast("long").alias("rows")))
 
@@ -49,9 +49,10 @@ def start_statement_rollup(spark: SparkSession, source: str, *, checkpoint: str,
 
 def read_statement_rollup(spark: SparkSession, output: str, loans: DataFrame) -> DataFrame:
     """The current roll-up: latest totals per key, future-dated keys of known loans dropped."""
-    latest = latest_per_key(read_batches(spark, output, T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])),
-                            ["loan_code", "date"])
+    schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    latest = latest_per_key(read_batches(spark, output, schema), ["loan_code", "date"])
     created = loans.select("loan_code", F.to_date("created_at").alias("_created"))
     joined = latest.join(created, "loan_code", "left")
     kept = joined.where(~F.coalesce(F.col("date") > F.col("_created"), F.lit(False)))
-    return kept.select("loan_code", "date", *[F.col(m).cast("double").alias(m) for m in SGD_MEASURES], "rows")
+    return kept.select("loan_code", "date", *[(F.col(m).cast("double") / F.lit(float(SCALE))).alias(m)
+                                              for m in SGD_MEASURES], "rows")
