@@ -114,8 +114,8 @@ def exact_accuracy(counts: DataFrame, by: list[str], *, buckets: int = 256,
     return coverage.join(stats.select(*by, ar.alias("ar_raw")), on=by, how="left")
 
 
-def approx_accuracy(long: DataFrame, by: list[str], *, label: str = "def_ind", buckets: int = 4096,
-                    accuracy: int = 100000, materialize_long: bool = True) -> DataFrame:
+def approx_accuracy(long: DataFrame, by: list[str], *, label: str = "def_ind", buckets: int = 1024,
+                    accuracy: int = 20000, materialize_long: bool = True) -> DataFrame:
     """Approximate AR per ``by`` key without any per-value sort.
 
     Values are cut at approximate quantiles of the non-defaults. A value equal

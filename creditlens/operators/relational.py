@@ -1,0 +1,66 @@
+"""Small relational building blocks: lookups, unions, ordering, missing and junk values, sheet tables."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def lookup_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small dimension built from literal rows (grade scales, name aliases, catalogues)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def union_sources(frames: list[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; a column absent from a frame is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def order_rows(df: DataFrame, keys: list[tuple[str, bool]], *, nulls_first_when_descending: bool = True) -> DataFrame:
+    """Sort for output by (column, descending) keys with an explicit null order.
+
+    Descending keys put nulls first by default, as SQL databases commonly do;
+    ascending keys put them last.
+    """
+    cols: list[Column] = []
+    for name, desc in keys:
+        c = F.col(name)
+        if desc:
+            cols.append(c.desc_nulls_first() if nulls_first_when_descending else c.desc_nulls_last())
+        else:
+            cols.append(c.asc_nulls_last())
+    return df.orderBy(*cols)
+
+
+def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows where none of ``cols`` is null or NaN."""
+    return df.dropna(subset=cols)
+
+
+def exclude_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    """Rows whose ``col`` is not one of ``values``; nulls are kept."""
+    c = F.col(col)
+    return df.where(c.isNull() | ~c.isin(values))
+
+
+def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The distinct key spine of ``cols``."""
+    return df.select(*cols).distinct()
+
+
+def sheet_table(cells: DataFrame, columns: list[str], *, header_row: int = 1,
+                keys: list[str] | None = None) -> DataFrame:
+    """A sheet of decoded cells read as a table whose header row names the columns.
+
+    One output row per (file, data row) with the requested ``columns``, taken
+    from the cells under the header cell of the same name; absent cells are
+    null. ``keys`` (default ``["path"]``) identify a file.
+    """
+    keys = keys or ["path"]
+    headers = cells.where(F.col("row") == header_row).select(*keys, "col", F.col("value").alias("_name"))
+    body = cells.where(F.col("row") > header_row).join(headers, [*keys, "col"], "inner")
+    return body.groupBy(*keys, "row").agg(
+        *[F.max(F.when(F.col("_name") == F.lit(c), F.col("value"))).alias(c) for c in columns])

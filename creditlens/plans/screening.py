@@ -123,7 +123,7 @@ def screening_by_vintage(spark: SparkSession, tables: dict[str, DataFrame], *, l
 
 
 def approx_screening_report(spark: SparkSession, tables: dict[str, DataFrame], *, label: str = "def_ind",
-                            catalogue: tuple[Feature, ...] = CATALOGUE, buckets: int = 4096) -> DataFrame:
+                            catalogue: tuple[Feature, ...] = CATALOGUE, buckets: int = 1024) -> DataFrame:
     """The screening report with an approximate AR (exact counts) for very large populations."""
     long = family_long(tables, catalogue, label=label)
     stats = approx_accuracy(long, ["feature"], label=label, buckets=buckets)

@@ -121,40 +121,54 @@ def header(cells: DataFrame) -> DataFrame:
     return per.select("path", *values, ok.alias("header_ok"))
 
 
+def _annotated(a: DataFrame) -> DataFrame:
+    """Analysis cells with per-row label, per-file anchor row and last column, and per-column heading.
+
+    Every window is keyed by path first, so one shuffle by path serves them
+    all: a workbook is a bounded unit and is never split across tasks.
+    """
+    w_path = Window.partitionBy("path")
+    w_row = Window.partitionBy("path", "row")
+    w_col = Window.partitionBy("path", "col")
+    anchor_hit = (F.col("col") == 2) & (F.col("value") == F.lit(WORKBOOK_ANCHOR_LABEL))
+    x = (a.repartition("path")
+         .withColumn("label", F.max(F.when(F.col("col") == 2, F.col("value"))).over(w_row))
+         .withColumn("anchor_row", F.min(F.when(anchor_hit, F.col("row"))).over(w_path))
+         .withColumn("last_col", F.max("col").over(w_path)))
+    return x.withColumn("heading", F.max(F.when(F.col("row") == F.col("anchor_row") - 1, F.col("value"))).over(w_col))
+
+
 def monthly_matrix(cells: DataFrame) -> DataFrame:
     """One row per (file, month column): month, order from the right and the 30 named metrics.
 
     The anchor is the first row labelled ``Total No. of Credit Transactions``;
     headings are in the row above it. Month columns run from column 3 to the
-    file's last column (excluded), minus the ``TOTAL`` column. Metric rows are
-    the anchor and the rows below it, named by their trimmed label.
+    file's last column (excluded), minus the ``TOTAL`` column; a column with no
+    cells at all still counts. Metric rows are the anchor and the rows below
+    it, named by their trimmed label. Files without an anchor give no rows.
     """
-    a = analysis_cells(cells)
-    rows = _rows(a)
-    anchors = rows.where(F.col("label") == F.lit(WORKBOOK_ANCHOR_LABEL)).groupBy("path").agg(
-        F.min("row").alias("anchor_row"))
-    last_col = a.groupBy("path").agg(F.max("col").alias("last_col"))
-    frame = anchors.join(last_col, "path", "inner")
-    span = F.when(F.col("last_col") >= 4, F.sequence(F.lit(3), F.col("last_col") - 1)).otherwise(F.array().cast("array<int>"))
-    columns = frame.select("path", "anchor_row", F.explode(span).alias("col"))
-    headings = a.join(frame.select("path", (F.col("anchor_row") - 1).alias("row")), ["path", "row"], "inner") \
-        .select("path", "col", F.col("value").alias("heading"))
-    months = (columns.join(headings, ["path", "col"], "left")
-              .where(~F.coalesce(F.col("heading") == F.lit("TOTAL"), F.lit(False))))
-    months = months.withColumn(
-        "order", (F.row_number().over(Window.partitionBy("path").orderBy(F.col("col").desc())) - 1).cast("int"))
-    label_map = F.create_map(*[x for k, v in WORKBOOK_METRIC_LABELS.items() for x in (F.lit(k), F.lit(v))])
-    metric_rows = (rows.join(anchors, "path", "inner").where(F.col("row") >= F.col("anchor_row"))
-                   .select("path", "row", F.try_element_at(label_map, F.trim(F.col("label"))).alias("metric"))
-                   .where(F.col("metric").isNotNull()))
-    values = a.join(metric_rows, ["path", "row"], "inner").select("path", "col", "metric", "value")
-    aggs = [F.max(F.when(F.col("metric") == F.lit(m), to_number("value"))).alias(m) for m in WORKBOOK_NUMBERS]
+    x = _annotated(analysis_cells(cells)).where(F.col("anchor_row").isNotNull())
+    label_map = F.create_map(*[v for k, m in WORKBOOK_METRIC_LABELS.items() for v in (F.lit(k), F.lit(m))])
+    metric = F.when(F.col("row") >= F.col("anchor_row"), F.try_element_at(label_map, F.trim(F.col("label"))))
+    in_span = (F.col("col") >= 3) & (F.col("col") < F.col("last_col"))
+    valued = x.where(in_span).withColumn("metric", metric)
+    # Every column of the span, including ones without any cell, as a placeholder cell.
+    frame = x.groupBy("path").agg(F.first("last_col").alias("last_col"))
+    span = F.when(F.col("last_col") >= 4, F.sequence(F.lit(3), F.col("last_col") - 1)).otherwise(
+        F.array().cast("array<int>"))
+    empty = frame.select("path", F.explode(span).alias("col")).select(
+        "path", "col", F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("metric"),
+        F.lit(None).cast("string").alias("heading"))
+    both = valued.select("path", "col", "value", "metric", "heading").unionByName(empty)
+    aggs = [F.max("heading").alias("heading")]
+    aggs += [F.max(F.when(F.col("metric") == F.lit(m), to_number("value"))).alias(m) for m in WORKBOOK_NUMBERS]
     aggs += [F.max(F.when(F.col("metric") == F.lit(m), F.col("value"))).alias(m) for m in WORKBOOK_TEXT]
-    pivot = values.groupBy("path", "col").agg(*aggs)
-    out = months.join(pivot, ["path", "col"], "left")
+    per_col = both.groupBy("path", "col").agg(*aggs).where(
+        ~F.coalesce(F.col("heading") == F.lit("TOTAL"), F.lit(False)))
+    order = (F.row_number().over(Window.partitionBy("path").orderBy(F.col("col").desc())) - 1).cast("int")
     month = F.try_to_date(F.col("heading"), "yyyy-MM-dd")
-    return out.select("path", F.col("col").cast("int").alias("col"), month.alias("month"), "order",
-                      *[F.col(m) for m in MATRIX_METRICS])
+    return per_col.select("path", F.col("col").cast("int").alias("col"), month.alias("month"), order.alias("order"),
+                          *[F.col(m) for m in MATRIX_METRICS])
 
 
 def borrower_resolution(head: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -65,3 +65,19 @@ def test_approx_ar_within_tolerance(spark):
 def test_infinities_are_extreme_values(spark):
     rows = [(float("inf"), 1), (1.0, 0), (float("-inf"), 0), (2.0, 1)]
     assert _exact(spark, rows).ar_raw == pytest.approx(brute_force_ar(rows))
+
+
+def test_deciles_rank_within_one_percent(spark):
+    from creditlens.plans.screening import Feature, feature_deciles
+    rng = random.Random(9)
+    values = [rng.expovariate(1.0) for _ in range(3000)] + [None, float("nan")] * 20
+    df = spark.createDataFrame([(v, int(rng.random() < 0.2)) for v in values], "x double, def_ind int")
+    cat = (Feature("x", "fam", True),)
+    got = {r.decile: r.value for r in feature_deciles({"fam": df}, catalogue=cat).collect()}
+    scored = sorted(v for v in values if v is not None and v == v)
+    n = len(scored)
+    assert sorted(got) == list(range(1, 10))
+    assert [got[d] for d in range(1, 10)] == sorted(got[d] for d in range(1, 10))
+    for d, v in got.items():
+        ranks = [i + 1 for i, s in enumerate(scored) if s == v]
+        assert ranks and min(abs(r - d * n / 10) for r in ranks) <= 0.01 * n

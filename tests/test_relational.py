@@ -1,0 +1,32 @@
+"""Small relational operators on rows built by the tests."""
+
+from pyspark.sql import functions as F
+
+from creditlens import schemas
+from creditlens.operators import relational as R
+
+
+def test_sheet_table_reads_header_row(spark):
+    cells = spark.createDataFrame([
+        ("f.xlsx", "Sheet1", 1, 1, "loan_code"), ("f.xlsx", "Sheet1", 1, 2, "cbs_risk_grade_1"),
+        ("f.xlsx", "Sheet1", 1, 3, "ignored"),
+        ("f.xlsx", "Sheet1", 2, 1, "L1"), ("f.xlsx", "Sheet1", 2, 2, "AA"), ("f.xlsx", "Sheet1", 2, 3, "x"),
+        ("f.xlsx", "Sheet1", 3, 1, "L2"),
+    ], schemas.WORKBOOK_CELLS)
+    rows = sorted(R.sheet_table(cells, ["loan_code", "cbs_risk_grade_1"]).collect(), key=lambda r: r.row)
+    assert [(r.loan_code, r.cbs_risk_grade_1) for r in rows] == [("L1", "AA"), ("L2", None)]
+
+
+def test_union_order_missing_and_junk(spark):
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    b = spark.createDataFrame([(2,)], "id int")
+    u = R.union_sources([a, b])
+    assert sorted((r.id, r.v) for r in u.collect()) == [(1, "x"), (2, None)]
+    df = spark.createDataFrame([(1, None), (2, 5.0), (3, float("nan")), (None, 1.0)], "k int, v double")
+    assert [r.k for r in R.order_rows(df, [("k", True)]).collect()] == [None, 3, 2, 1]
+    assert sorted(r.k for r in R.drop_missing(df, ["v"]).where(F.col("k").isNotNull()).collect()) == [2]
+    junk = spark.createDataFrame([("a",), ("of kin",), (None,)], "t string")
+    assert sorted(r.t or "" for r in R.exclude_values(junk, "t", ["of kin"]).collect()) == ["", "a"]
+    lk = R.lookup_table(spark, [("AA", 1)], "grade string, score int")
+    assert lk.first().score == 1
+    assert R.distinct_keys(u.union(u), ["id"]).count() == 2
