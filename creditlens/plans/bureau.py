@@ -19,14 +19,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens import schemas
 from creditlens.functions.expressions import (char_at_is, contains_flag, history_prefix, is_blank, parse_date,
                                               to_integer, to_number)
 from creditlens.operators.timeseries import ordinal_flags, window_stats
-from creditlens.operators.versions import sequence_rank
 
 INDIVIDUAL = "cbs_individual_id_number"
 MONTH_FORMATS = ("yyyy-MM", "MMM yyyy")
@@ -100,13 +99,15 @@ def open_accounts(parsed: DataFrame, keys: list[str]) -> DataFrame:
                     history_prefix(a["balance_transfer"]).alias("cash_advance_bt_l6m")))
 
 
-def balance_months(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
+def balance_months(parsed: DataFrame, grain: ReportGrain, first: int | None = None) -> DataFrame:
     """Kept balance elements numbered oldest first per (report key, individual), with window flags.
 
     Elements whose month is missing or unparseable are dropped, and for loan
     reports also those whose balance text contains ``-``. Balances that do not
     parse as numbers are null. Ties within a month go to ``grain.tiebreak``,
-    then array position, then balance.
+    then array position, then balance. With ``first`` only the ``first``
+    oldest elements per key are kept; the filter is on the row number itself,
+    so Spark applies it as a per-partition group limit before the shuffle.
     """
     keys = list(grain.keys)
     extra = [c for c in ("created_time",) if c in parsed.columns and c not in keys]
@@ -121,14 +122,18 @@ def balance_months(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
     cleaned = cleaned.withColumn("balance", to_number(text))
     order = [F.col("month").asc(), *grain.tiebreak_columns(), F.col("position").asc(),
              F.col("balance").asc_nulls_first()]
-    numbered = cleaned.withColumn("order", sequence_rank([*keys, INDIVIDUAL], order))
+    w = Window.partitionBy(*keys, INDIVIDUAL).orderBy(*order)
+    numbered = cleaned.withColumn("_rn", F.row_number().over(w))
+    if first is not None:
+        numbered = numbered.where(F.col("_rn") <= first)
+    numbered = numbered.withColumn("order", (F.col("_rn") - 1).cast("int"))
     return numbered.select(*keys, INDIVIDUAL, "order", "month", "balance").withColumns(ordinal_flags("order"))
 
 
 def balance_features(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
     """Six-month average and trend of the balance per (report key, individual)."""
     keys = [*grain.keys, INDIVIDUAL]
-    months = balance_months(parsed, grain).where(F.col("order") < 6)
+    months = balance_months(parsed, grain, first=6)
     feats = window_stats(months, keys, ["balance"], {"balance": ["avg", "trend"]})
     return feats.select(*keys, F.col("balance_avg_l6m").alias("unsecured_bal_int_bearing_avg_l6m"),
                         F.col("balance_trend_l6m").alias("unsecured_bal_int_bearing_trend_l6m"))
@@ -159,13 +164,15 @@ def account_features(accounts: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, count.alias("partial_payment_count_l6m"), "cash_adv_ind_l6m", "worst_dq_status_l6m")
 
 
-def _full_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    joined = left.join(r, cond, "full")
-    out = [F.coalesce(left[k], r[f"_r_{k}"]).alias(k) for k in keys]
+def _outer_combine(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Full outer combination of two tables unique on ``keys`` (null keys match each other).
+
+    Written as a union and one aggregation: a single shuffle, with none of the
+    extra null-safe join keys a full outer join would hash on.
+    """
+    both = left.unionByName(right, allowMissingColumns=True)
     rest = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
-    return joined.select(*out, *rest)
+    return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in rest])
 
 
 def features_by_individual(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
@@ -173,7 +180,7 @@ def features_by_individual(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
     keys = [*grain.keys, INDIVIDUAL]
     bal = balance_features(parsed, grain)
     acc = account_features(open_accounts(parsed, list(grain.keys)), keys)
-    return _full_join_null_safe(bal, acc, keys).select(*keys, *FEATURES)
+    return _outer_combine(bal, acc, keys).select(*keys, *FEATURES)
 
 
 def base_reports(base: DataFrame, reports_by_loan: DataFrame) -> DataFrame:
