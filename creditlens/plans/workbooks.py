@@ -135,40 +135,52 @@ def _annotated(a: DataFrame) -> DataFrame:
          .withColumn("label", F.max(F.when(F.col("col") == 2, F.col("value"))).over(w_row))
          .withColumn("anchor_row", F.min(F.when(anchor_hit, F.col("row"))).over(w_path))
          .withColumn("last_col", F.max("col").over(w_path)))
+    for out in ("holder_name", "currency"):
+        label = F.lit(WORKBOOK_HEADER_LABELS[out])
+        hits = F.count(F.when((F.col("col") == 2) & (F.col("value") == label), F.lit(1))).over(w_path)
+        value = F.max(F.when((F.col("col") == 3) & (F.col("label") == label), F.col("value"))).over(w_path)
+        x = x.withColumn(out, F.when(hits == 1, value))
     return x.withColumn("heading", F.max(F.when(F.col("row") == F.col("anchor_row") - 1, F.col("value"))).over(w_col))
 
 
-def monthly_matrix(cells: DataFrame) -> DataFrame:
-    """One row per (file, month column): month, order from the right and the 30 named metrics.
-
-    The anchor is the first row labelled ``Total No. of Credit Transactions``;
-    headings are in the row above it. Month columns run from column 3 to the
-    file's last column (excluded), minus the ``TOTAL`` column; a column with no
-    cells at all still counts. Metric rows are the anchor and the rows below
-    it, named by their trimmed label. Files without an anchor give no rows.
-    """
+def _matrix(cells: DataFrame) -> DataFrame:
+    """The monthly matrix with each file's holder name and currency; see :func:`monthly_matrix`."""
     x = _annotated(analysis_cells(cells)).where(F.col("anchor_row").isNotNull())
+    header = x.groupBy("path").agg(F.first("last_col").alias("last_col"), F.first("holder_name").alias("holder_name"),
+                                   F.first("currency").alias("currency"))
     label_map = F.create_map(*[v for k, m in WORKBOOK_METRIC_LABELS.items() for v in (F.lit(k), F.lit(m))])
     metric = F.when(F.col("row") >= F.col("anchor_row"), F.try_element_at(label_map, F.trim(F.col("label"))))
     in_span = (F.col("col") >= 3) & (F.col("col") < F.col("last_col"))
-    valued = x.where(in_span).withColumn("metric", metric)
+    valued = x.where(in_span).withColumn("metric", metric).withColumn("number", to_number("value"))
     # Every column of the span, including ones without any cell, as a placeholder cell.
-    frame = x.groupBy("path").agg(F.first("last_col").alias("last_col"))
     span = F.when(F.col("last_col") >= 4, F.sequence(F.lit(3), F.col("last_col") - 1)).otherwise(
         F.array().cast("array<int>"))
-    empty = frame.select("path", F.explode(span).alias("col")).select(
-        "path", "col", F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("metric"),
-        F.lit(None).cast("string").alias("heading"))
-    both = valued.select("path", "col", "value", "metric", "heading").unionByName(empty)
+    empty = header.select("path", F.explode(span).alias("col")).select(
+        "path", "col", F.lit(None).cast("string").alias("value"), F.lit(None).cast("double").alias("number"),
+        F.lit(None).cast("string").alias("metric"), F.lit(None).cast("string").alias("heading"))
+    both = valued.select("path", "col", "value", "number", "metric", "heading").unionByName(empty)
     aggs = [F.max("heading").alias("heading")]
-    aggs += [F.max(F.when(F.col("metric") == F.lit(m), to_number("value"))).alias(m) for m in WORKBOOK_NUMBERS]
+    aggs += [F.max(F.when(F.col("metric") == F.lit(m), F.col("number"))).alias(m) for m in WORKBOOK_NUMBERS]
     aggs += [F.max(F.when(F.col("metric") == F.lit(m), F.col("value"))).alias(m) for m in WORKBOOK_TEXT]
     per_col = both.groupBy("path", "col").agg(*aggs).where(
         ~F.coalesce(F.col("heading") == F.lit("TOTAL"), F.lit(False)))
     order = (F.row_number().over(Window.partitionBy("path").orderBy(F.col("col").desc())) - 1).cast("int")
     month = F.try_to_date(F.col("heading"), "yyyy-MM-dd")
-    return per_col.select("path", F.col("col").cast("int").alias("col"), month.alias("month"), order.alias("order"),
-                          *[F.col(m) for m in MATRIX_METRICS])
+    out = per_col.join(header.select("path", "holder_name", "currency"), "path", "inner")
+    return out.select("path", F.col("col").cast("int").alias("col"), month.alias("month"), order.alias("order"),
+                      *[F.col(m) for m in MATRIX_METRICS], "holder_name", "currency")
+
+
+def monthly_matrix(cells: DataFrame) -> DataFrame:
+    """One row per (file, month column): month, order from the right and the 30 named metrics.
+
+    The anchor is the first row labelled ``Total No. of Credit Transactions``;
+    headings are in the row above it. Month columns run from column 3 to the
+    file's last column (excluded), minus the ``TOTAL`` column; a column with no
+    cells at all still counts. Metric rows are the anchor and the rows below
+    it, named by their trimmed label. Files without an anchor give no rows.
+    """
+    return _matrix(cells).drop("holder_name", "currency")
 
 
 def borrower_resolution(head: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -184,10 +196,8 @@ def borrower_months(cells: DataFrame, aliases: DataFrame) -> DataFrame:
     Files whose holder resolves to no borrower, and months without a date,
     are dropped. Copies of one workbook count twice. Sums of only nulls are 0.
     """
-    head = header(cells)
-    resolved = borrower_resolution(head, aliases).join(head.select("path", "currency"), "path", "inner")
-    matrix = monthly_matrix(cells).join(resolved, "path", "inner").where(
-        F.col("borrower_id").isNotNull() & F.col("month").isNotNull())
+    names = aliases.select(F.col("borrower_name").alias("holder_name"), F.col("id").alias("borrower_id"))
+    matrix = _matrix(cells).join(names, "holder_name", "inner").where(F.col("month").isNotNull())
     aggs = [F.coalesce(F.sum(convert_currency(m, "currency", as_decimal=False)), F.lit(0.0)).alias(f"{m}_sgd")
             for m in WORKBOOK_AMOUNTS]
     aggs += [F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in WORKBOOK_COUNTS]
