@@ -41,9 +41,10 @@ def enriched_statements(statements: DataFrame, loans: DataFrame, members: DataFr
     creation date is missing are kept. Rows whose loan code matches no loan
     keep null loan columns. Exact repeats stay repeated.
     """
-    keys = loan_keys(loans)
     names = members.select(F.col("id").alias("borrower_id"), "company_name")
-    joined = statements.join(keys, "loan_code", "left").join(names, "borrower_id", "left")
+    # Loans meet members first (a loans-sized join) so the large statement table is shuffled once.
+    keys = loan_keys(loans).where(F.col("loan_code").isNotNull()).join(names, "borrower_id", "left")
+    joined = statements.join(keys, "loan_code", "left")
     keep = ~F.coalesce(F.col("date") > F.col("created_at_date"), F.lit(False))
     return joined.where(keep).select(*statements.columns, "loan_id", "borrower_id", "created_at_date", "company_name")
 
@@ -60,17 +61,24 @@ SCALE = money_scale()
 SCALES = {m: SCALE for m in SGD_MEASURES}
 
 
-def _rollup_exact(statements: DataFrame, loans: DataFrame) -> DataFrame:
-    """(loan_code, date) sums, exact as scaled integers (see ``SCALE``), with the loan's creation
-    date; future dates dropped."""
-    sums = (statements
+def _sums(statements: DataFrame) -> DataFrame:
+    """(loan_code, date) sums, exact as scaled integers (see ``SCALE``), and row counts."""
+    return (statements
             .where(F.col("loan_code").isNotNull() & F.col("date").isNotNull())
             .groupBy("loan_code", "date")
             .agg(*[F.coalesce(F.sum(scaled_sgd(m, "currency")), F.lit(0).cast("long")).alias(f"{m}_sgd")
                    for m in MEASURES],
                  F.count(F.lit(1)).alias("rows")))
+
+
+def _rollup_exact(statements: DataFrame, loans: DataFrame, how: str = "left") -> DataFrame:
+    """Roll-up sums with the loan's creation date; dates after creation dropped.
+
+    ``loans`` may be any loan table (all loans, or only base loans with
+    ``how="inner"``); codes it lacks keep a null creation date with ``how="left"``.
+    """
     created = loans.select("loan_code", F.to_date("created_at").alias("created_at_date"))
-    joined = sums.join(created, "loan_code", "left")
+    joined = _sums(statements).join(created, "loan_code", how)
     return joined.where(~F.coalesce(F.col("date") > F.col("created_at_date"), F.lit(False)))
 
 
@@ -87,7 +95,8 @@ def statement_rollup(statements: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def _lagged_exact(statements: DataFrame, loans: DataFrame, months: int = 6, split: int = 3) -> DataFrame:
-    r = _rollup_exact(statements, loans).where(F.col("created_at_date").isNotNull())
+    """Roll-up rows of ``loans`` (inner join) with their month lag and window flags."""
+    r = _rollup_exact(statements, loans, how="inner").where(F.col("created_at_date").isNotNull())
     r = r.withColumn("lag", month_lag("created_at_date", "date"))
     return r.withColumns(lookback_flags("lag", months, split))
 
@@ -102,8 +111,9 @@ def bank_features(base: DataFrame, statements: DataFrame, loans: DataFrame, *, o
                   months: int = 6, split: int = 3) -> DataFrame:
     """Per base loan: average, F3M, L3M, trend, max, min and volatility of SGD deposits,
     withdrawals and balances over the look-back months. Loans without statement
-    months keep nulls. Extra base columns pass through."""
-    lagged = _lagged_exact(statements, loans, months, split).join(base.select("loan_code"), "loan_code", "left_semi")
+    months keep nulls. Extra base columns pass through. ``loans`` is accepted for
+    symmetry with the other statement jobs; the base already carries creation dates."""
+    lagged = _lagged_exact(statements, base, months, split)
     stats = {m: ["avg", "f3m", "l3m", "trend", "max", "min", "vol"] for m in SGD_MEASURES}
     feats = window_stats(lagged, ["loan_code"], list(SGD_MEASURES), stats, on_zero=on_zero,
                          scales=SCALES).drop("rows_l6m")
@@ -117,7 +127,7 @@ def bank_statement_features(base: DataFrame, statements: DataFrame, loans: DataF
 
 def statement_window_totals(base: DataFrame, statements: DataFrame, loans: DataFrame) -> DataFrame:
     """Per base loan: six-month SGD deposit and withdrawal totals and the number of dates in the window."""
-    lagged = _lagged_exact(statements, loans).join(base.select("loan_code"), "loan_code", "left_semi")
+    lagged = _lagged_exact(statements, base)
     stats = {"deposit_sgd": ["sum"], "withdrawal_sgd": ["sum"]}
     feats = window_stats(lagged, ["loan_code"], ["deposit_sgd", "withdrawal_sgd"], stats, scales=SCALES)
     out = base.select("loan_code").join(feats, "loan_code", "left")
