@@ -5,7 +5,6 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from creditlens.operators.accuracy import approx_accuracy, exact_accuracy, long_features, value_counts
 
