@@ -292,5 +292,5 @@ def scorecard_model(spark: SparkSession, root: str) -> DataFrame:
     Fitting runs Spark jobs (an action) when this function is called.
     """
     table = scorecard.model_table(_family_tables(Lake(spark, root)))
-    model, filled = scorecard.fit_scorecard(table, list(scorecard.FEATURES))
-    return scorecard.score(model, filled, keep=["loan_code", "def_ind"])
+    card = scorecard.fit_scorecard(table, list(scorecard.FEATURES))
+    return scorecard.score(card, table, keep=["loan_code", "def_ind"])

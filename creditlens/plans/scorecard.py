@@ -11,6 +11,7 @@ the odds.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -36,25 +37,46 @@ def model_table(tables: dict[str, DataFrame]) -> DataFrame:
     return bank_t.join(fin, "loan_code", "left").join(grd, "loan_code", "left").join(bur, "loan_code", "left")
 
 
-def _fill_medians(table: DataFrame, features: list[str]) -> DataFrame:
-    """Fill each missing or non-finite feature value with that feature's approximate median (0 if none)."""
-    finite = {f: F.when(~F.isnan(F.col(f).cast("double")) & (F.abs(F.col(f).cast("double")) != float("inf")),
-                        F.col(f).cast("double")) for f in features}
-    clean = table.withColumns(finite)
-    # One aggregate row of bounded size (one number per feature) comes back to the driver.
-    medians = clean.agg(*[F.percentile_approx(f, 0.5, 1000).alias(f) for f in features]).first().asDict()
-    return clean.fillna({f: (float(v) if v is not None else 0.0) for f, v in medians.items()})
+@dataclass(frozen=True)
+class Scorecard:
+    """A fitted scorecard: the Spark ML pipeline, its features and the training medians used for filling."""
+
+    model: PipelineModel
+    features: tuple[str, ...]
+    medians: dict[str, float]
+
+
+def _finite(table: DataFrame, features: list[str]) -> DataFrame:
+    return table.withColumns({f: F.when(~F.isnan(F.col(f).cast("double"))
+                                        & (F.abs(F.col(f).cast("double")) != float("inf")),
+                                        F.col(f).cast("double")) for f in features})
+
+
+def medians(table: DataFrame, features: list[str]) -> dict[str, float]:
+    """Approximate median of each feature over its finite values (0 when it has none).
+
+    One aggregate row of bounded size (one number per feature) comes back to the driver.
+    """
+    row = _finite(table, features).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f) for f in features]).first()
+    return {f: (float(row[f]) if row[f] is not None else 0.0) for f in features}
+
+
+def fill_missing(table: DataFrame, fill: dict[str, float]) -> DataFrame:
+    """Missing and non-finite feature values replaced by the given (training) values."""
+    return _finite(table, list(fill)).fillna(fill)
 
 
 def fit_scorecard(table: DataFrame, features: list[str], *, label: str = "def_ind",
-                  reg_param: float = 0.01) -> tuple[PipelineModel, DataFrame]:
-    """Fit the scorecard; returns the model and the filled training table.
+                  reg_param: float = 0.01) -> Scorecard:
+    """Fit the scorecard on ``table``.
 
     The training table is materialised once (see
     :func:`creditlens.session.materialize`) because the median fill, the
     scaler and every optimiser iteration read it.
     """
-    filled = materialize(_fill_medians(materialize(table), features))
+    table = materialize(table)
+    fill = medians(table, features)
+    filled = materialize(fill_missing(table, fill))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -63,20 +85,20 @@ def fit_scorecard(table: DataFrame, features: list[str], *, label: str = "def_in
                            predictionCol="_pred"),
     ])
     model = pipeline.fit(filled.withColumn(label, F.col(label).cast("double")))
-    return model, filled
+    return Scorecard(model, tuple(features), fill)
 
 
-def score(model: PipelineModel, filled: DataFrame, *, keep: list[str]) -> DataFrame:
-    """Probability of default and scorecard points per row."""
+def score(card: Scorecard, table: DataFrame, *, keep: list[str]) -> DataFrame:
+    """Probability of default and scorecard points per row; missing values get the training medians."""
     pd_col = vector_to_array(F.col("_prob"))[1]
     factor = POINTS_TO_DOUBLE / math.log(2.0)
     offset = BASE_POINTS - factor * math.log(BASE_ODDS)
     odds_good = (F.lit(1.0) - F.col("pd")) / F.col("pd")
-    scored = model.transform(filled).withColumn("pd", pd_col)
+    scored = card.model.transform(fill_missing(table, card.medians)).withColumn("pd", pd_col)
     return scored.select(*keep, "pd", (F.lit(offset) + F.lit(factor) * F.log(odds_good)).alias("score"))
 
 
-def coefficients(model: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
+def coefficients(card: Scorecard) -> list[tuple[str, float]]:
     """(term, coefficient) pairs on the standardised scale, intercept first."""
-    lr = model.stages[-1]
-    return [("intercept", float(lr.intercept))] + list(zip(features, [float(c) for c in lr.coefficients]))
+    lr = card.model.stages[-1]
+    return [("intercept", float(lr.intercept))] + list(zip(card.features, [float(c) for c in lr.coefficients]))
