@@ -91,8 +91,9 @@ def line_item_labels(spark: SparkSession, root: str) -> DataFrame:
 def latest_line_item_versions(spark: SparkSession, root: str) -> DataFrame:
     """Newest version of each kept line item per loan, period and raw label."""
     lake = Lake(spark, root)
-    return financials.latest_line_items(lake.balance_sheet, financials.BALANCE_SHEET).unionByName(
-        financials.latest_line_items(lake.income_statement, financials.INCOME_STATEMENT))
+    return financials.newest_versions(
+        financials.mapped_line_items(lake.balance_sheet, financials.BALANCE_SHEET).unionByName(
+            financials.mapped_line_items(lake.income_statement, financials.INCOME_STATEMENT)))
 
 
 def borrower_period_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -19,13 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.expressions import line_item_metric, label_kept, canonical_label, safe_divide
 from creditlens.functions.rules import BALANCE_SHEET_RULES, INCOME_STATEMENT_RULES, LabelRules
 from creditlens.operators.joins import asof_latest
-from creditlens.operators.versions import latest_by, previous_period, recency_rank
+from creditlens.operators.versions import latest_by
 
 
 @dataclass(frozen=True)
@@ -62,17 +62,24 @@ def line_item_labels(items: DataFrame, kind: StatementType) -> DataFrame:
                     "rows"))
 
 
-def latest_line_items(items: DataFrame, kind: StatementType) -> DataFrame:
-    """Newest version per (loan_code, date, raw label) of the kept, mapped line items.
+def mapped_line_items(items: DataFrame, kind: StatementType) -> DataFrame:
+    """Kept line items of one type with their metric and statement name (all versions)."""
+    return (items.select(F.lit(kind.name).alias("statement"), "loan_code", "date",
+                         F.col(kind.label).alias("label"), "value", "created_time")
+            .withColumn("metric", line_item_metric("label", kind.rules))
+            .where(F.col("metric").isNotNull()))
 
-    Newest is the latest ``created_time``, then the larger value (nulls lowest).
-    """
-    mapped = (items.select("loan_code", "date", F.col(kind.label).alias("label"), "value", "created_time")
-              .withColumn("metric", line_item_metric("label", kind.rules))
-              .where(F.col("metric").isNotNull()))
-    latest = latest_by(mapped, ["loan_code", "date", "label"], ["created_time", "value"], ["metric"])
-    return latest.select(F.lit(kind.name).alias("statement"), "loan_code", "date", "label", "metric", "value",
-                         "created_time")
+
+def newest_versions(mapped: DataFrame) -> DataFrame:
+    """Newest version per (statement, loan_code, date, raw label): latest ``created_time``, then
+    the larger value (nulls lowest)."""
+    latest = latest_by(mapped, ["statement", "loan_code", "date", "label"], ["created_time", "value"], ["metric"])
+    return latest.select("statement", "loan_code", "date", "label", "metric", "value", "created_time")
+
+
+def latest_line_items(items: DataFrame, kind: StatementType) -> DataFrame:
+    """Newest version per (loan_code, date, raw label) of one type's kept, mapped line items."""
+    return newest_versions(mapped_line_items(items, kind))
 
 
 def borrower_metrics(latest: DataFrame, loans: DataFrame, country: str = "SG") -> DataFrame:
@@ -89,24 +96,46 @@ def borrower_metrics(latest: DataFrame, loans: DataFrame, country: str = "SG") -
                                                             "loan_code")
 
 
-def statement_wide(metrics: DataFrame, kind: StatementType) -> DataFrame:
-    """One row per (borrower, date) of one type: fixed metric columns, recency rank and previous values."""
-    rows = metrics.where(F.col("statement") == F.lit(kind.name))
-    wide = rows.groupBy("borrower_id", "date").agg(
-        *[F.max(F.when(F.col("metric") == F.lit(m), F.col("value"))).alias(m) for m in kind.rules.metrics])
-    wide = wide.withColumn(f"recency_order_{kind.name}", recency_rank(["borrower_id"], "date"))
-    return wide.withColumns({f"{m}_previous": previous_period(["borrower_id"], "date", m) for m in kind.previous})
+def statement_wide(metrics: DataFrame, kinds: tuple[StatementType, ...] = (BALANCE_SHEET, INCOME_STATEMENT)
+                   ) -> DataFrame:
+    """One row per (borrower, date) present in any type: every type's metric columns, its recency
+    rank and its previous-period values.
+
+    A single aggregation pivots all types; a single window keyed by the
+    borrower then ranks each type's dates and carries the previous period's
+    values. A type's previous period is the borrower's next earlier date of
+    that type, so its values are carried as one struct that is non-null on
+    every date of the type (even when a metric in it is null).
+    """
+    aggs = [F.max(F.when(F.col("statement") == F.lit(k.name), F.lit(True))).alias(f"_has_{k.name}") for k in kinds]
+    for kind in kinds:
+        for m in kind.rules.metrics:
+            aggs.append(F.max(F.when((F.col("statement") == F.lit(kind.name)) & (F.col("metric") == F.lit(m)),
+                                     F.col("value"))).alias(m))
+    wide = metrics.groupBy("borrower_id", "date").agg(*aggs)
+    newer = Window.partitionBy("borrower_id").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    older = Window.partitionBy("borrower_id").orderBy(F.col("date").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    cols = {}
+    for kind in kinds:
+        has = F.coalesce(F.col(f"_has_{kind.name}"), F.lit(False))
+        rank = F.coalesce(F.sum(has.cast("int")).over(newer), F.lit(0)).cast("int")
+        cols[f"recency_order_{kind.name}"] = F.when(has, rank)
+        carried = F.last(F.when(has, F.struct(*[F.col(m) for m in kind.previous])), ignorenulls=True).over(older)
+        cols[f"_prev_{kind.name}"] = F.when(has, carried)
+    wide = wide.withColumns(cols)
+    prev = {f"{m}_previous": F.col(f"_prev_{kind.name}")[m] for kind in kinds for m in kind.previous}
+    return wide.withColumns(prev)
 
 
 def financial_statements(balance_sheet: DataFrame, income_statement: DataFrame, loans: DataFrame) -> DataFrame:
-    """One wide row per (borrower, period date) present in either statement type."""
-    parts = []
-    for kind, items in ((BALANCE_SHEET, balance_sheet), (INCOME_STATEMENT, income_statement)):
-        parts.append(borrower_metrics(latest_line_items(items, kind), loans))
-    metrics = parts[0].unionByName(parts[1])
-    bs = statement_wide(metrics, BALANCE_SHEET)
-    inc = statement_wide(metrics, INCOME_STATEMENT)
-    wide = bs.join(inc, ["borrower_id", "date"], "full")
+    """One wide row per (borrower, period date) present in either statement type.
+
+    Both types share every step: one pick of the newest version, one join to
+    the loans, one pick of the borrower's latest loan, one pivot and one window.
+    """
+    mapped = mapped_line_items(balance_sheet, BALANCE_SHEET).unionByName(
+        mapped_line_items(income_statement, INCOME_STATEMENT))
+    wide = statement_wide(borrower_metrics(newest_versions(mapped), loans))
     cols = (["borrower_id", "date"] + BALANCE_SHEET_RULES.metrics + INCOME_STATEMENT_RULES.metrics
             + [f"{m}_previous" for m in BALANCE_SHEET.previous + INCOME_STATEMENT.previous]
             + ["recency_order_balance_sheet", "recency_order_income_statement"])
