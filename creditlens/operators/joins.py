@@ -23,18 +23,20 @@ def asof_latest(base: DataFrame, history: DataFrame, *, key: list[str], by: str,
     """Backward as-of join: each spine row gets the history row with the greatest ``date <= anchor``.
 
     There is no age limit and a row with nothing on or before the anchor keeps
-    nulls. The latest row is chosen by ``max(struct(date, ...))`` per spine
-    key, an aggregate with map-side combining, instead of a per-key sort.
+    nulls. It is one left equi-join on ``by`` (the date bound is part of the
+    join condition) and one ``max(struct(date, ...))`` aggregate grouped by
+    ``by`` and the spine's own columns, which reuses the join's partitioning
+    instead of shuffling again. The spine must be unique on ``key``;
     ``history`` must be unique on (``by``, ``date``).
     """
     out_date = date_alias or date
-    spine = base.select(*key, by, anchor)
     hist = history.select(F.col(by).alias("_by"), F.col(date).alias("_date"), *columns)
-    cand = spine.join(hist, (spine[by] == hist["_by"]) & (hist["_date"] <= spine[anchor]), "inner")
-    best = (cand.groupBy(*key)
-            .agg(F.max(F.struct(F.col("_date"), *[F.col(c) for c in columns])).alias("_best"))
-            .select(*key, F.col("_best._date").alias(out_date), *[F.col(f"_best.{c}").alias(c) for c in columns]))
-    return base.join(best, on=key, how="left")
+    joined = base.join(hist, (base[by] == hist["_by"]) & (hist["_date"] <= base[anchor]), "left")
+    spine_cols = [by] + [c for c in base.columns if c != by]
+    best = joined.groupBy(*spine_cols).agg(
+        F.max(F.struct(F.col("_date"), *[F.col(c) for c in columns])).alias("_best"))
+    return best.select(*base.columns, F.col("_best._date").alias(out_date),
+                       *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
 def month_starts_back(anchor_date: str, months: int = 6) -> list:
