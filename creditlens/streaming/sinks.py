@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def batch_folder_writer(output: str) -> Callable[[DataFrame, int], None]:
@@ -22,11 +21,3 @@ def batch_folder_writer(output: str) -> Callable[[DataFrame, int], None]:
 def read_batches(spark: SparkSession, output: str, schema) -> DataFrame:
     """All rows written by :func:`batch_folder_writer`, with their ``batch_id``."""
     return spark.read.schema(schema).option("basePath", output).parquet(f"{output.rstrip('/')}/batch_id=*")
-
-
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode aggregates: the row of the latest batch for each key (it holds the full total)."""
-    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    picked = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *cols)).alias("_p"))
-    return picked.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in cols])
-

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditlens import schemas
 from creditlens.functions.expressions import scaled_sgd
 from creditlens.plans.bank import MEASURES, SCALE, SGD_MEASURES
-from creditlens.streaming.sinks import batch_folder_writer, latest_per_key, read_batches
+from creditlens.streaming.sinks import batch_folder_writer, read_batches
 
 _SUM = T.LongType()
 STATE_SCHEMA = T.StructType(
@@ -47,10 +47,41 @@ def start_statement_rollup(spark: SparkSession, source: str, *, checkpoint: str,
     return writer.start()
 
 
-def read_statement_rollup(spark: SparkSession, output: str, loans: DataFrame) -> DataFrame:
+_BATCH_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+_KEYS = ["loan_code", "date"]
+
+
+def _latest_rows(spark: SparkSession, output: str, snapshot: str | None) -> DataFrame:
+    """Every key's latest emitted total, with the batch that emitted it."""
+    batches = read_batches(spark, output, _BATCH_SCHEMA)
+    if snapshot is not None:
+        snap = spark.read.schema(_BATCH_SCHEMA).parquet(snapshot)
+        # One number comes back to the driver: the last batch already folded into the snapshot.
+        done = snap.agg(F.max("batch_id")).first()[0]
+        if done is not None:
+            batches = batches.where(F.col("batch_id") > F.lit(done))
+        batches = snap.unionByName(batches)
+    keep = [f.name for f in STATE_SCHEMA.fields if f.name not in _KEYS]
+    picked = batches.groupBy(*_KEYS).agg(F.max(F.struct("batch_id", *keep)).alias("_p"))
+    return picked.select(*_KEYS, *[F.col(f"_p.{c}").alias(c) for c in ["batch_id", *keep]])
+
+
+def compact_statement_rollup(spark: SparkSession, output: str, snapshot: str, *,
+                             previous_snapshot: str | None = None) -> str:
+    """Write every key's latest total so far into a new ``snapshot`` folder (an action).
+
+    Readers given the snapshot only scan batch folders written after it, so
+    reading stays proportional to the keys, not to the number of batches. The
+    stream and its batch folders are left untouched.
+    """
+    _latest_rows(spark, output, previous_snapshot).write.mode("errorifexists").parquet(snapshot)
+    return snapshot
+
+
+def read_statement_rollup(spark: SparkSession, output: str, loans: DataFrame, *,
+                          snapshot: str | None = None) -> DataFrame:
     """The current roll-up: latest totals per key, future-dated keys of known loans dropped."""
-    schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    latest = latest_per_key(read_batches(spark, output, schema), ["loan_code", "date"])
+    latest = _latest_rows(spark, output, snapshot).drop("batch_id")
     created = loans.select("loan_code", F.to_date("created_at").alias("_created"))
     joined = latest.join(created, "loan_code", "left")
     kept = joined.where(~F.coalesce(F.col("date") > F.col("_created"), F.lit(False)))

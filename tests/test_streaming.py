@@ -8,7 +8,7 @@ from decimal import Decimal
 from creditlens import schemas
 from creditlens.plans import bank, bureau, workbooks
 from creditlens.streaming.bureau import read_open_accounts, start_open_accounts
-from creditlens.streaming.statements import read_statement_rollup, start_statement_rollup
+from creditlens.streaming.statements import compact_statement_rollup, read_statement_rollup, start_statement_rollup
 from creditlens.streaming.workbooks import read_ingested, start_cell_ingest
 from tests.compare import assert_same_rows
 
@@ -36,6 +36,26 @@ def test_statement_rollup_stream_handles_late_rows_and_restarts(spark, scratch):
     assert sorted(got["deposit_sgd"]) == [5.0, 15.0]
 
 
+def test_compacted_rollup_reads_the_same(spark, scratch):
+    loans = spark.createDataFrame([(1, "L1", 10, 8, "SG", "SET-COMPLETE", T(2019, 6, 1)) + (None,) * 8],
+                                  schemas.LOANS)
+    rows = [("a", "L1", "b", D(2019, 5, 31), Decimal("10.00"), None, None, "SGD", "s"),
+            ("b", "L1", "b", D(2019, 4, 30), Decimal("5.00"), None, None, "SGD", "s"),
+            ("c", "L1", "b", D(2019, 5, 31), Decimal("2.00"), None, None, "SGD", "s")]
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    snap1, snap2 = os.path.join(scratch, "snap1"), os.path.join(scratch, "snap2")
+    for i, part in enumerate([rows[:1], rows[1:2], rows[2:]]):
+        spark.createDataFrame(part, schemas.BANK_STATEMENTS).write.parquet(f"{landing}/arrival-{i}")
+        start_statement_rollup(spark, f"{landing}/*/*.parquet", checkpoint=ckpt, output=out).awaitTermination()
+        if i == 1:
+            compact_statement_rollup(spark, out, snap1)
+    compact_statement_rollup(spark, out, snap2, previous_snapshot=snap1)
+    plain = read_statement_rollup(spark, out, loans).toPandas()
+    for snap in (snap1, snap2):
+        assert_same_rows(read_statement_rollup(spark, out, loans, snapshot=snap).toPandas(), plain)
+    assert sorted(plain["deposit_sgd"]) == [5.0, 12.0]
+
+
 def test_bureau_stream_appends_each_report_once(spark, scratch):
     def blob(ind, closed):
         return json.dumps({"cbs_individual_id_number": ind, "cbs_account_status": [
