@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,18 +39,14 @@ def recommended_conf() -> dict[str, str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage (an action).
+    """Compute ``df`` once and cut its lineage: write it as a table in the shared checkpoint folder and reread it.
 
-    Used for small intermediate tables that several branches of a plan read,
-    such as per-value counts behind many accuracy ratios. With a checkpoint
-    folder configured the rows are written there, so a lost executor does not
-    force the upstream pipeline to rerun; otherwise they are cached on memory
-    and disk and recomputed from lineage if lost.
+    Used for intermediate tables that several branches or jobs read. Each call
+    writes a new folder under ``<spark.checkpoint.dir>/tables``, so a later
+    call never sees rows of an earlier one, and a lost executor costs no
+    recomputation. The folders may be deleted once the results built on them
+    have been written.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    if spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
