@@ -107,7 +107,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in every document: counts per kind and the place of each."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     found = scan_new(documents, new_ledger(spark))
-    counts = [F.size(F.filter("findings", lambda f, k=kind: f["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.col("findings.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in BASE_KINDS]
     base = F.filter("findings", lambda f: f["kind"].isin(BASE_KINDS))
     return found.select("row.doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
