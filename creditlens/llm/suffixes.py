@@ -69,8 +69,8 @@ def _kept_bytes(units: tuple[np.ndarray, np.ndarray], removed: np.ndarray) -> li
 
 
 def sampled_suffixes(length: int) -> Scheme:
-    """Repeats of ``length`` bytes, sampled by the largest cover that leaves a third of them to compare."""
-    prime = max(p for p in (2, 3, 5, 7, 11) if 3 * (p * p + p + 1) <= 2 * length or p == 2)
+    """Repeats of ``length`` bytes, sampled by the largest cover whose modulus is at most a third of that."""
+    prime = max(p for p in (2, 3, 5, 7, 11) if 3 * (p * p + p + 1) <= length or p == 2)
     modulus, residues = difference_cover(prime)
     return Scheme(length, length - modulus + 1, np.isin(np.arange(modulus), residues), True, _bytes, _kept_bytes)
 
