@@ -28,7 +28,7 @@ from creditlens.llm import text as tx
 
 #: Text bytes of a chunk, which one task holds at a time.
 CHUNK_BYTES = 8 << 20
-_MESSAGES = "shard long, chunk long, phase int, keys binary"
+MESSAGES = "shard long, chunk long, phase int, keys binary"
 
 
 @dataclass(frozen=True)
@@ -58,12 +58,12 @@ class Scheme:
         return (start[anchor], prints[anchor], anchor[anchor]) if self.sparse else (start, prints, anchor)
 
 
-def _split(prints: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def split(prints: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each fingerprint, and the 30 other bits that are compared first."""
     return (prints >> np.uint64(32)) % np.uint64(shards), (prints & np.uint64((1 << 30) - 1)) << np.uint64(2)
 
 
-def _send(chunk: int, phase: int, shard: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+def send(chunk: int, phase: int, shard: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(shard, kind="stable")
     shard, keys = shard[order], keys[order]
     cuts = np.flatnonzero(np.diff(shard, prepend=-1)) if len(shard) else np.zeros(0, int)
@@ -74,7 +74,7 @@ def _send(chunk: int, phase: int, shard: np.ndarray, keys: np.ndarray) -> pa.Rec
          pa.array(np.full(n, phase, np.int32)), pa.array(rows, pa.binary())], names=["shard", "chunk", "phase", "keys"])
 
 
-def _fold(keys: np.ndarray, flag_bits: int) -> np.ndarray:
+def fold(keys: np.ndarray, flag_bits: int) -> np.ndarray:
     """Distinct keys with the flags of their copies joined; the lowest flag is set on keys held more than once."""
     if not len(keys):
         return keys
@@ -86,7 +86,7 @@ def _fold(keys: np.ndarray, flag_bits: int) -> np.ndarray:
     return folded
 
 
-def _slices(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def slices(table: pa.Table) -> Iterator[pa.RecordBatch]:
     for batch in table.to_batches():
         yield from tx.text_slices(batch, batch.schema.get_field_index("text"))
 
@@ -94,18 +94,18 @@ def _slices(table: pa.Table) -> Iterator[pa.RecordBatch]:
 def _ask_probes(scheme: Scheme, shards: int) -> Callable:
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         found = []
-        for part in _slices(table):
+        for part in slices(table):
             _, codes, first = scheme.parse(part.column("text"))
             _, prints, anchor = scheme.probes(codes, first)
-            shard, short = _split(prints, shards)
+            shard, short = split(prints, shards)
             found.append(shard << np.uint64(32) | short | anchor.astype(np.uint64) << np.uint64(1))
-        keys = _fold(np.concatenate(found) if found else np.zeros(0, np.uint64), 2)
-        return pa.Table.from_batches([_send(key[0].as_py(), 1, (keys >> np.uint64(32)).astype(np.int64),
+        keys = fold(np.concatenate(found) if found else np.zeros(0, np.uint64), 2)
+        return pa.Table.from_batches([send(key[0].as_py(), 1, (keys >> np.uint64(32)).astype(np.int64),
                                             keys.astype(np.uint32))])
     return ask
 
 
-def _answer(flag_bits: int, dtype: type, reply_repeated: bool) -> Callable:
+def answer_keys(flag_bits: int, dtype: type, reply_repeated: bool) -> Callable:
     """A shard's answer to each chunk: the keys it sent that lie in two places, or those that do not."""
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         chunks = table.column("chunk").to_numpy()
@@ -137,20 +137,20 @@ def _candidates(scheme: Scheme, shards: int, codes: np.ndarray, first: np.ndarra
                 hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and fingerprints of all windows that hold a probe seen in two places."""
     start, prints, _ = scheme.probes(codes, first)
-    shard, short = _split(prints, shards)
-    probe = start[_among(shard << np.uint64(32) | short, hits)]
+    shard, short = split(prints, shards)
+    probe = start[among(shard << np.uint64(32) | short, hits)]
     near = tx.cover(np.maximum(probe - (scheme.length - scheme.probe), 0), probe + 1, len(codes))
     start, prints = tx.windows(codes, first, scheme.length)
     return start[near[start]], prints[near[start]]
 
 
-def _among(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+def among(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     if not len(table):
         return np.zeros(len(keys), bool)
     return table[np.minimum(np.searchsorted(table, keys), len(table) - 1)] == keys
 
 
-def _hits(answers: pa.Table) -> np.ndarray:
+def hit_table(answers: pa.Table) -> np.ndarray:
     """The answers of the first phase as one sorted table of shard and key."""
     found = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(shard << 32) for shard, phase, k in zip(
         *(answers.column(c).to_pylist() for c in ("shard", "phase", "keys"))) if phase == 1]
@@ -159,26 +159,26 @@ def _hits(answers: pa.Table) -> np.ndarray:
 
 def _ask_windows(scheme: Scheme, shards: int) -> Callable:
     def ask(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        hits, found = _hits(answers), [np.zeros(0, np.uint64)]
-        for part in _slices(table) if len(hits) else ():
+        hits, found = hit_table(answers), [np.zeros(0, np.uint64)]
+        for part in slices(table) if len(hits) else ():
             _, codes, first = scheme.parse(part.column("text"))
             found.append(_candidates(scheme, shards, codes, first, hits)[1] & ~np.uint64(1))
-        keys = _fold(np.concatenate(found), 1)
-        return pa.Table.from_batches([_send(key[0].as_py(), 2, (keys >> np.uint64(32)) % np.uint64(shards), keys)])
+        keys = fold(np.concatenate(found), 1)
+        return pa.Table.from_batches([send(key[0].as_py(), 2, (keys >> np.uint64(32)) % np.uint64(shards), keys)])
     return ask
 
 
 def _cut(scheme: Scheme, shards: int) -> Callable:
     def cut(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        hits = _hits(answers)
+        hits = hit_table(answers)
         single = [np.frombuffer(k, np.uint64) for phase, k in zip(
             answers.column("phase").to_pylist(), answers.column("keys").to_pylist()) if phase == 2]
         single = np.sort(np.concatenate(single)) if single else np.zeros(0, np.uint64)
         out = []
-        for part in _slices(table):
+        for part in slices(table):
             units, codes, first = scheme.parse(part.column("text"))
             start, prints = _candidates(scheme, shards, codes, first, hits)
-            start = start[~_among(prints & ~np.uint64(1), single)]
+            start = start[~among(prints & ~np.uint64(1), single)]
             removed = tx.cover(start, start + scheme.length, len(codes))
             spans = np.searchsorted(tx.runs(removed, first)[0], first)
             total = np.concatenate([[0], np.cumsum(removed)])[first]
@@ -189,7 +189,7 @@ def _cut(scheme: Scheme, shards: int) -> Callable:
     return cut
 
 
-def _similarity_key(scheme: Scheme) -> Callable[[pa.Array], list[pa.Array]]:
+def _least_probe(scheme: Scheme) -> Callable[[pa.Array], list[pa.Array]]:
     """The least fingerprint of each text's probes, which similar texts mostly share, and the text's size."""
     def least(column: pa.Array) -> list[pa.Array]:
         _, codes, first = scheme.parse(column)
@@ -204,14 +204,19 @@ def _similarity_key(scheme: Scheme) -> Callable[[pa.Array], list[pa.Array]]:
     return least
 
 
-def _chunked(documents: DataFrame, scheme: Scheme, carry: list[str], chunk_bytes: int) -> tuple[DataFrame, int]:
-    """Deal documents into chunks: similar ones together, groups too large for a chunk over several."""
+def deal(documents: DataFrame, similarity: Callable[[pa.Array], list[pa.Array]], carry: list[str],
+         chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Deal documents into chunks: similar ones together, groups too large for a chunk over several.
+
+    ``similarity`` gives each text a number that similar texts mostly share,
+    and its size. Returns the rows with their chunk, and the number of chunks.
+    """
     spark = documents.sparkSession
     keyed = tx.annotate(documents.select(F.struct(*carry).alias("row"), F.col("text").cast("string")),
-                        _similarity_key(scheme), "near long, bytes long", ["row", "text"])
+                        similarity, "near long, bytes long", ["row", "text"])
     groups = keyed.groupBy("near").agg(F.sum("bytes").alias("bytes"))
     size = groups.agg(F.sum("bytes").alias("b")).first().b or 0
-    chunks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // chunk_bytes)
+    chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // chunk_bytes)
     # At most one group per chunk can hold more than a chunk's share, which bounds the broadcast table.
     share = max(1, size // chunks)
     large = groups.where(F.col("bytes") > share).select("near", F.ceil(F.col("bytes") / share).alias("parts"))
@@ -230,11 +235,11 @@ def remove_repeats(documents: DataFrame, scheme: Scheme, carry: list[str], chunk
     ``kept`` (the remaining UTF-8 bytes), one row per input row. Null and
     empty texts have no units; repeated rows are copies of one another.
     """
-    dealt, shards = _chunked(documents, scheme, carry, chunk_bytes)
-    asked = dealt.groupBy("chunk").applyInArrow(_ask_probes(scheme, shards), _MESSAGES)
-    hits = asked.groupBy("shard").applyInArrow(_answer(2, np.uint32, True), _MESSAGES)
-    asked = dealt.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(_ask_windows(scheme, shards), _MESSAGES)
-    single = asked.groupBy("shard").applyInArrow(_answer(1, np.uint64, False), _MESSAGES)
+    dealt, shards = deal(documents, _least_probe(scheme), carry, chunk_bytes)
+    asked = dealt.groupBy("chunk").applyInArrow(_ask_probes(scheme, shards), MESSAGES)
+    hits = asked.groupBy("shard").applyInArrow(answer_keys(2, np.uint32, True), MESSAGES)
+    asked = dealt.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(_ask_windows(scheme, shards), MESSAGES)
+    single = asked.groupBy("shard").applyInArrow(answer_keys(1, np.uint64, False), MESSAGES)
     answers = hits.union(single)
     schema = T.StructType([dealt.schema["row"], *T.StructType.fromDDL(
         "n_units long, n_removed long, n_spans long, kept binary")])
