@@ -175,10 +175,11 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
     every = materialize(dealt.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(
         _points(words_per_gram, percent, shards), schema))
     points = materialize(every.where(F.size("leaves") > 0).drop("row").dropDuplicates(["point"]))
-    # First link every point of a leaf to the least one there: groups of near copies mostly join up already.
-    leaves = points.select("point", F.explode("leaves").alias("leaf"))
-    least = leaves.groupBy("leaf").agg(F.min("point").alias("b"))
-    pairs = leaves.join(least, "leaf").where("point <> b").select(F.col("point").alias("a"), "b").distinct()
+    # First link every point of a leaf to the one there that shares the most leaves. In a group of near copies that is
+    # the text the others were made from, and it mostly joins up the group already.
+    leaves = points.select("point", F.size("leaves").alias("shared"), F.explode("leaves").alias("leaf"))
+    centre = leaves.groupBy("leaf").agg(F.min(F.struct(-F.col("shared"), "point")).alias("centre"))
+    pairs = leaves.join(centre.select("leaf", F.col("centre.point").alias("b")), "leaf").where("point <> b").select(F.col("point").alias("a"), "b").distinct()
     slim = points.select("point", "size", "parity")
     pairs = pairs.join(slim.alias("x"), F.col("a") == F.col("x.point")).join(
         slim.alias("y"), F.col("b") == F.col("y.point")).where(_may_link(percent)).select("a", "b")
