@@ -21,7 +21,7 @@ from creditlens.session import materialize
 #: Labelled texts used for training, at most about this many.
 TRAINING_ROWS = 12_000
 #: Hashed words that a model has weights for.
-FEATURES = 1 << 15
+FEATURES = 1 << 18
 FOLDS = 3
 
 
@@ -77,7 +77,7 @@ def fit_chain(labelled: DataFrame, categories: list[str]) -> Chain:
                                  F.col("text")).drop("text"))
     models, thresholds = [], []
     for i, category in enumerate(categories):
-        learner = LogisticRegression(featuresCol="_input", labelCol=category, regParam=1e-3, maxIter=25,
+        learner = LogisticRegression(featuresCol="_input", labelCol=category, regParam=3e-4, elasticNetParam=1.0, maxIter=40,
                                      standardization=False)
         ready = _with_earlier(rows, categories[:i])
         models.append(learner.fit(ready))
