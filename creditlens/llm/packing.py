@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.llm import text as tx
+from creditlens.llm.repeats import among
 from creditlens.session import materialize
 
 #: Tokens a shard holds on average.
@@ -38,24 +39,32 @@ class Tokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def learn(self, prints: np.ndarray, words: list[str]) -> None:
+        """Encode new words, given with their fingerprints in order."""
+        found = []
+        for i in range(0, len(words), 4096):
+            found += [np.array(e.ids, np.uint32) for e in self.file.encode_batch_fast(
+                words[i:i + 4096], add_special_tokens=False)]
+        at = np.searchsorted(self.known, prints)
+        self.place = np.insert(self.place, at, np.arange(len(words)) + len(self.known))
+        self.known = np.insert(self.known, at, prints)
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, *found])
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each text start."""
         words = tx.find_words(column, tx.SPACED)
         prints, place, back = np.unique(words.fingerprints(), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
-        prints = prints.tolist()
-        new = [i for i, p in enumerate(prints) if p not in self.known]
-        data = words.data.tobytes()
-        texts = [data[words.start[i]:words.end[i]].decode() for i in place[new]]
-        found = [e.ids for e in self.file.encode_batch_fast(texts, add_special_tokens=False)]
-        self.known |= {prints[i]: len(self.known) + n for n, i in enumerate(new)}
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter((t for f in found for t in f), np.uint32)])
-        word = np.array([self.known[p] for p in prints], np.int64)[back] if prints else np.zeros(0, np.int64)
+        new = ~among(prints, self.known)
+        if new.any():
+            data = words.data.tobytes()
+            self.learn(prints[new], [data[words.start[i]:words.end[i]].decode() for i in place[new]])
+        word = self.place[np.searchsorted(self.known, prints)][back]
         size = self.bounds[word + 1] - self.bounds[word]
         end = np.concatenate([[0], np.cumsum(size)])
         at = np.arange(end[-1]) + np.repeat(self.bounds[word] - end[:-1], size)

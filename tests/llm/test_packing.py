@@ -13,7 +13,8 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 @pytest.mark.parametrize("window,shard_tokens", [(2048, 400_000), (64, 500)])
 def test_every_token_is_packed_once(spark, odd_documents, window, shard_tokens):
-    more = [(90, "don't <|endoftext|> stop here\x1c now", "x", 0, "r"), (91, "é 日本語 ΣΑΣ", "x", 0, "r")]
+    more = [(90, "don't <|endoftext|> stop here\x1c now", "x", 0, "r"), (92, "odd<|startoftext|>word <|startoftext|>", "x", 0, "r"),
+            (91, "é 日本語 ΣΑΣ", "x", 0, "r")]
     documents = odd_documents.union(spark.createDataFrame(more, odd_documents.schema))
     rows = pack_documents(documents, ["doc_id", "text"], VOCABULARY, 1, window, shard_tokens).collect()
     plain, found, sequences = Tokenizer.from_file(VOCABULARY), defaultdict(list), defaultdict(list)
