@@ -44,26 +44,27 @@ def convert_currency(amount: str | Column, currency: str | Column, rates: dict[s
 
 
 def scaled_sgd(amount: str | Column, currency: str | Column, rates: dict[str, str] | None = None, *,
-               amount_scale: int = 2, rate_scale: int = 2) -> Column:
-    """Exact SGD amount as a scaled integer: ``amount * rate * 10**(amount_scale + rate_scale)``.
+               amount_scale: int = 2, rate_scale: int = 4) -> Column:
+    """Exact SGD amount as a whole decimal: ``amount * rate * 10**(amount_scale + rate_scale)``.
 
-    Money with ``amount_scale`` decimals times a rate with ``rate_scale``
-    decimals is an integer at the combined scale, so sums stay exact on plain
-    64-bit arithmetic inside generated code; wide decimal sums would fall back
-    to arbitrary-precision objects. Divide by :func:`money_scale` to read.
+    Sums of whole decimals do not depend on the order of rows and hold the
+    largest amounts. A rate with more than ``rate_scale`` decimals is refused
+    instead of rounded. Divide by :func:`money_scale` to read.
     """
     rates = SGD_RATES if rates is None else rates
+    scaled = {code: Decimal(rate).scaleb(rate_scale) for code, rate in rates.items()}
+    if any(value != int(value) for value in scaled.values()):
+        raise ValueError(f"a rate has more than {rate_scale} decimals: {rates}")
     cur = _col(currency)
-    unit = 10 ** rate_scale
-    basis = F.lit(unit).cast("long")
-    for code, rate in reversed(list(rates.items())):
-        basis = F.when(cur == F.lit(code), F.lit(int(Decimal(rate) * unit)).cast("long")).otherwise(basis)
-    cents = (_col(amount) * F.lit(10 ** amount_scale)).cast("long")
-    return cents * basis
+    basis = F.lit(10 ** rate_scale)
+    for code, value in reversed(list(scaled.items())):
+        basis = F.when(cur == F.lit(code), F.lit(int(value))).otherwise(basis)
+    units = (_col(amount) * F.lit(10 ** amount_scale)).cast("decimal(20,0)")
+    return units * basis.cast("decimal(10,0)")
 
 
-def money_scale(amount_scale: int = 2, rate_scale: int = 2) -> int:
-    """Divisor turning a :func:`scaled_sgd` integer back into SGD."""
+def money_scale(amount_scale: int = 2, rate_scale: int = 4) -> int:
+    """Divisor turning a :func:`scaled_sgd` amount back into SGD."""
     return 10 ** (amount_scale + rate_scale)
 
 
@@ -99,12 +100,16 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+#: A decimal number with an optional exponent. Casts alone also read Java's ``12d``, ``3f`` and hexadecimal forms.
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def to_number(text: str | Column, *, trim: bool = True) -> Column:
-    """Text read as a double; ``'-'``, empty, junk and non-finite values become null."""
+    """Text read as a double if it is a decimal number; ``'-'``, empty, junk and non-finite values become null."""
     t = _col(text)
     if trim:
         t = F.trim(t)
-    value = t.try_cast("double")
+    value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 

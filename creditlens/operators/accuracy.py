@@ -164,4 +164,6 @@ def accuracy_ratio(df: DataFrame, feature: str, *, label: str = "def_ind",
     long = long_features(df, [feature], label=label)
     stats = exact_accuracy(value_counts(long, ["feature"], label=label), ["feature"])
     ar = -F.col("ar_raw") if higher_is_better else F.col("ar_raw")
-    return stats.select(ar.alias("ar"), "defaults", "scored", "total")
+    # An empty population still gives its one row.
+    one = df.sparkSession.createDataFrame([(feature,)], "feature string").join(stats, "feature", "left")
+    return one.select(ar.alias("ar"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("defaults", "scored", "total")])

@@ -62,11 +62,11 @@ SCALES = {m: SCALE for m in SGD_MEASURES}
 
 
 def _sums(statements: DataFrame) -> DataFrame:
-    """(loan_code, date) sums, exact as scaled integers (see ``SCALE``), and row counts."""
+    """(loan_code, date) sums, exact as whole decimals (see ``SCALE``), and row counts."""
     return (statements
             .where(F.col("loan_code").isNotNull() & F.col("date").isNotNull())
             .groupBy("loan_code", "date")
-            .agg(*[F.coalesce(F.sum(scaled_sgd(m, "currency")), F.lit(0).cast("long")).alias(f"{m}_sgd")
+            .agg(*[F.coalesce(F.sum(scaled_sgd(m, "currency")), F.lit(0)).alias(f"{m}_sgd")
                    for m in MEASURES],
                  F.count(F.lit(1)).alias("rows")))
 

@@ -73,8 +73,8 @@ def report_fields(reports: DataFrame) -> DataFrame:
         r["cbs_risk_grade"].alias("cbs_risk_grade"),
         r["cbs_number_of_accounts"].alias("cbs_number_of_accounts"),
         to_integer(r["cbs_number_of_accounts"]).alias("number_of_accounts"),
-        F.coalesce(F.size(r["cbs_account_status"]), F.lit(0)).cast("int").alias("accounts_listed"),
-        F.coalesce(F.size(r["cbs_unsecured_balances_interest_bearing_l6m"]), F.lit(0)).cast("int")
+        F.coalesce(F.array_size(r["cbs_account_status"]), F.lit(0)).cast("int").alias("accounts_listed"),
+        F.coalesce(F.array_size(r["cbs_unsecured_balances_interest_bearing_l6m"]), F.lit(0)).cast("int")
         .alias("balances_listed"),
     )
 

@@ -105,13 +105,20 @@ def decode_cells(path: str, content: bytes, sheets: set[str] | None = None) -> I
                 yield (path, name, int(m.group(2)), _column_number(m.group(1)), value)
 
 
+#: Sheet name of the one row that stands for a file which cannot be decoded; its value holds the reason.
+UNREADABLE = "#unreadable"
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
 def _decoder(sheets: set[str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for path, content in zip(batch["path"], batch["content"]):
-                rows.extend(decode_cells(path, bytes(content), sheets))
-            yield pd.DataFrame(rows, columns=[f.name for f in schemas.WORKBOOK_CELLS.fields])
+                try:
+                    rows = list(decode_cells(path, bytes(content), sheets))
+                except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError) as error:
+                    rows = [(path, UNREADABLE, 0, 0, f"{type(error).__name__}: {error}")]
+                yield pd.DataFrame(rows, columns=[f.name for f in schemas.WORKBOOK_CELLS.fields])
     return run
 
 
@@ -143,7 +150,7 @@ def start_workbook_file_ingest(spark: SparkSession, folders_glob: str, *, checkp
     sink commits atomically, so every file is decoded once across restarts.
     """
     wanted = set(sheets) if sheets is not None else None
-    files = (spark.readStream.format("binaryFile").option("pathGlobFilter", "*xlsx").load(folders_glob))
+    files = (spark.readStream.format("binaryFile").schema(_FILES).option("pathGlobFilter", "*xlsx").load(folders_glob))
     cells = _kept(files.select("path", "content")).mapInPandas(_decoder(wanted), schemas.WORKBOOK_CELLS)
     writer = (cells.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))

@@ -19,17 +19,17 @@ from creditlens.functions.expressions import scaled_sgd
 from creditlens.plans.bank import MEASURES, SCALE, SGD_MEASURES
 from creditlens.streaming.sinks import batch_folder_writer, read_batches
 
-_SUM = T.LongType()
+_SUM = T.DecimalType(38, 0)
 STATE_SCHEMA = T.StructType(
     [T.StructField("loan_code", T.StringType()), T.StructField("date", T.DateType())]
     + [T.StructField(m, _SUM) for m in SGD_MEASURES] + [T.StructField("rows", T.LongType())])
 
 
 def rollup_updates(statements: DataFrame) -> DataFrame:
-    """Running (loan code, date) sums over a statement stream (exact scaled integers); nulls sum to 0."""
+    """Running (loan code, date) sums over a statement stream (exact whole decimals); nulls sum to 0."""
     return (statements.where(F.col("loan_code").isNotNull() & F.col("date").isNotNull())
             .groupBy("loan_code", "date")
-            .agg(*[F.coalesce(F.sum(scaled_sgd(m, "currency")), F.lit(0).cast("long")).alias(f"{m}_sgd")
+            .agg(*[F.coalesce(F.sum(scaled_sgd(m, "currency")), F.lit(0)).alias(f"{m}_sgd")
                    for m in MEASURES],
                  F.count(F.lit(1)).cast("long").alias("rows")))
 

@@ -4,7 +4,7 @@ import os
 import zipfile
 
 from creditlens.plans import workbooks
-from creditlens.sources.workbooks import read_workbook_cells
+from creditlens.sources.workbooks import UNREADABLE, read_workbook_cells, start_workbook_file_ingest
 
 _WB = """<?xml version="1.0" encoding="UTF-8"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -57,3 +57,19 @@ def test_reads_analysis_cells_of_kept_files_only(spark, scratch):
     ]
     head = workbooks.header(cells).first()
     assert head.holder_name == "Example Holder" and head.header_ok is False
+
+
+def test_files_that_arrive_are_decoded_once_and_broken_ones_set_aside(spark, scratch):
+    landing, out = os.path.join(scratch, "landing", "Officer"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    row = '<row r="2"><c r="B2" t="s"><v>0</v></c></row>'
+    for name in ("first.xlsx", "second.xlsx"):
+        write_xlsx(os.path.join(landing, name), row)
+        with open(os.path.join(landing, f"broken-{name}"), "wb") as f:
+            f.write(b"deliberately not a workbook, made up for this test")
+        start_workbook_file_ingest(spark, f"{scratch}/landing/*", checkpoint=f"{scratch}/checkpoint",
+                                   output=out).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.sheet) for r in rows) == [
+        ("broken-first.xlsx", UNREADABLE), ("broken-second.xlsx", UNREADABLE),
+        ("first.xlsx", "Analysis"), ("second.xlsx", "Analysis")]
