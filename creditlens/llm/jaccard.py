@@ -200,15 +200,19 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = 80, words_per_gram: int = 5) -> DataFrame:
-    """The documents with one left of every group of similar ones: that with the least id, then the least text."""
-    found = similar_documents(documents, documents.columns, words_per_gram, percent)
-    linked = F.col("component").isNotNull()
-    order = F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", F.xxhash64("row.text").alias("digest"))
-    found = found.select("row", "component", order.alias("order"))
-    first = found.where(linked).groupBy("component").agg(F.min("order").alias("first"))
-    chosen = found.join(first, "component").where(F.col("order") == F.col("first")).select("row", "order")
-    # Rows that repeat in full share their order; one of them stays.
-    return chosen.dropDuplicates(["order"]).select("row").union(found.where(~linked).select("row")).select("row.*")
+    """The documents with one left of every group of similar ones: that with the least id, then the least text digest.
+
+    Rows that repeat in id and text count as one. Texts travel once to be
+    compared and once to be kept; only ids and digests do in between.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = similar_documents(documents.select("doc_id", "text", key.alias("key")), ["doc_id", "key"], words_per_gram,
+                              percent).where("component is not null")
+    found = found.select("component", F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", "row.key").alias("order"))
+    first = found.groupBy("component").agg(F.min("order").alias("first"))
+    others = found.join(first, "component").where(F.col("order") != F.col("first")).select("order.key").distinct()
+    rows = documents.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+    return rows.join(others, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def similarity_components(spark: SparkSession, root: str) -> DataFrame:
