@@ -26,51 +26,60 @@ def _plain(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")))
 
 
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), r"\r?\n")
+
+
+def own_words(text: Column) -> Column:
+    """A message without its quotes and without empty lines around what is left."""
+    own = F.concat_ws("\n", F.filter(_lines(text), lambda line: quote_level(line) == 0))
+    return F.regexp_replace(own, r"^\n+|\n+$", "")
+
+
 def link_replies(messages: DataFrame, within: str, order: str) -> DataFrame:
-    """What each message answers, by its quotes.
+    """What each quoting message answers: ``thread``, ``at`` and ``reply_to``, the ``at`` of the message answered.
 
     ``messages`` holds ``text``, the mailbox or thread ``within`` which
     quotes are looked up, and the ``order`` in which messages were sent. A
     message answers the one that first wrote its least deeply quoted lines,
-    and of several the latest. Returns the rows as ``row`` with ``own`` (the
-    text without quotes) and ``reply_to`` (the ``order`` of the message
-    answered, or null). Messages without a thread or order answer nothing and
-    cannot be quoted; a null text has no lines.
+    and of several the latest. Messages without a thread or order answer
+    nothing and cannot be quoted; a null text has no lines.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
-    own = F.concat_ws("\n", F.filter(lines, lambda line: quote_level(line) == 0))
-    rows = messages.select(F.struct("*").alias("row"), F.col(within).alias("thread"), F.col(order).alias("at"),
-                           lines.alias("lines"), F.regexp_replace(own, r"^\n+|\n+$", "").alias("own"))
-    split = rows.where("thread is not null and at is not null").select("thread", "at", F.explode("lines").alias("line"))
-    split = split.select("thread", "at", quote_level(F.col("line")).alias("level"), F.md5(_plain(F.col("line"))).alias("hash"),
-                         _plain(F.col("line")).alias("plain")).where("plain <> ''").drop("plain")
+    split = messages.select(F.col(within).alias("thread"), F.col(order).alias("at"), F.explode(_lines(F.col("text"))).alias("line"))
+    split = split.where("thread is not null and at is not null").select(
+        "thread", "at", quote_level(F.col("line")).alias("level"), _plain(F.col("line")).alias("plain")).where("plain <> ''")
+    split = split.select("thread", "at", "level", F.unhex(F.md5("plain")).alias("hash"))
     written = split.where("level = 0").groupBy("thread", "hash").agg(F.min("at").alias("source"))
     quoted = split.where("level > 0").groupBy("thread", "hash", "at").agg(F.min("level").alias("level"))
-    answers = quoted.join(written, ["thread", "hash"]).where("source < at").groupBy("thread", "at").agg(
-        F.min(F.struct("level", F.struct(-F.col("source").cast("long")).alias("latest"), "source")).alias("found"))
-    return rows.join(answers.select("thread", "at", F.col("found.source").alias("reply_to")), ["thread", "at"], "left").select(
-        "row", "thread", "at", "own", "reply_to")
+    return quoted.join(written, ["thread", "hash"]).where("source < at").groupBy("thread", "at").agg(
+        F.min_by("source", F.struct("level", -F.col("source").cast("long"))).alias("reply_to"))
 
 
-def reply_order(linked: DataFrame) -> DataFrame:
+def reply_order(replies: DataFrame) -> DataFrame:
     """Add ``root``, the first message of each chain of replies, and ``depth``, the number of replies since.
 
     Every pass doubles the distance that a message sees up its chain.
     """
-    links = materialize(linked.where("reply_to is not null").groupBy("thread", "at").agg(
-        F.min("reply_to").alias("up"), F.lit(1).cast("long").alias("depth")))
+    links = materialize(replies.withColumns({"root": F.col("reply_to"), "depth": F.lit(1).cast("long")}))
     while True:
-        above = links.select("thread", F.col("at").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
-        links = materialize(links.join(above, ["thread", "up"], "left").select(
-            "thread", "at", F.coalesce("further", "up").alias("up"),
+        above = links.select("thread", F.col("at").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
+        links = materialize(links.join(above, ["thread", "root"], "left").select(
+            "thread", "at", "reply_to", F.coalesce("further", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("further").isNotNull().alias("moved")))
         if links.where("moved").isEmpty():
-            break
+            return links.drop("moved")
         links = links.drop("moved")
-    return linked.join(links, ["thread", "at"], "left").select(
-        "row", "own", "reply_to", F.coalesce("up", "at").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))
 
 
 def conversations_without_quotes(messages: DataFrame, within: str = "conv_id", order: str = "turn") -> DataFrame:
-    """Every message with its own words and its place: sort by thread, ``root``, ``depth`` and ``order`` to read."""
-    return reply_order(link_replies(messages, within, order))
+    """Every message as ``row`` with its ``own`` words and its place in the conversation.
+
+    Sort by thread, ``root``, ``depth`` and ``order`` to read. A message that
+    answers nothing has a null ``reply_to``, is its own ``root`` and has depth 0.
+    Texts are read twice, for their lines and for the result, and move once.
+    """
+    places = reply_order(link_replies(messages, within, order))
+    rows = messages.select(F.struct("*").alias("row"), F.col(within).alias("thread"), F.col(order).alias("at"))
+    return rows.join(places, ["thread", "at"], "left").select(
+        "row", own_words(F.col("row.text")).alias("own"), "reply_to", F.coalesce("root", "at").alias("root"),
+        F.coalesce("depth", F.lit(0)).alias("depth"))
