@@ -10,10 +10,12 @@ pool, so only the last sequence of a shard needs padding.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,30 +30,57 @@ SHARD_TOKENS = 400_000
 REMEMBERED = 1_000_000
 #: Saturation of repeated terms and weight of a piece's length in BM25.
 K1, B = 1.2, 0.75
+#: The parts of a word that end in a token of their own, and signs of suffixes and special tokens, which have other parts.
+PARTS, AWKWARD = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), regex.compile("['<]")
 
 
 class Tokenizer:
-    """Token ids of texts for a vocabulary that never joins words across white space; a word is encoded once."""
+    """Token ids of texts for a vocabulary that drops white space and marks word ends; a word is encoded once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer as File
         self.file = File.from_file(path)
+        self.ends = np.zeros(self.file.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.file.get_vocab().items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.file.encode_batch_fast(texts, add_special_tokens=False)]
+
     def learn(self, prints: np.ndarray, words: list[str]) -> None:
-        """Encode new words, given with their fingerprints in order."""
-        found = []
-        for i in range(0, len(words), 4096):
-            found += [np.array(e.ids, np.uint32) for e in self.file.encode_batch_fast(
-                words[i:i + 4096], add_special_tokens=False)]
+        """Encode new words, given with their fingerprints in order.
+
+        Most words go many to a text and are told apart by the word ends among
+        the tokens. Where those are not as many as expected, and for words
+        with unusual parts, each word is encoded by itself.
+        """
+        parts = np.array([0 if AWKWARD.search(w) else len(PARTS.findall(
+            w if w.isascii() else unicodedata.normalize("NFC", w).lower())) for w in words], np.int64)
+        order = np.argsort(parts == 0, kind="stable")
+        joined, found, sizes = np.count_nonzero(parts), [], []
+        for low, high in [*((i, min(i + 1024, joined)) for i in range(0, joined, 1024)),
+                          *((i, i + 1024) for i in range(joined, len(words), 1024))]:
+            some = order[low:high]
+            if low < joined:
+                ids = self._encoded([" ".join([words[w] for w in some])])[0]
+                ends = np.flatnonzero(self.ends[ids]) + 1
+                if len(ends) == parts[some].sum():
+                    found.append(ids)
+                    sizes.append(np.diff(ends[np.cumsum(parts[some]) - 1], prepend=0))
+                    continue
+            single = self._encoded([words[w] for w in some])
+            found += single
+            sizes.append(np.array([len(ids) for ids in single], np.int64))
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words)) + len(self.known)
         at = np.searchsorted(self.known, prints)
-        self.place = np.insert(self.place, at, np.arange(len(words)) + len(self.known))
+        self.place = np.insert(self.place, at, place)
         self.known = np.insert(self.known, at, prints)
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes), dtype=np.int64)])
         self.ids = np.concatenate([self.ids, *found])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
