@@ -4,43 +4,96 @@ Categories are predicted one after the other. Each model sees the words of a
 text and the probabilities that the models before it gave. In training these
 probabilities come from models fitted without the text at hand, so a later
 model learns to rely on them only as far as they hold on new texts.
+
+Models are fitted on a bounded sample of labelled texts, each in a task of its
+own; the whole chain then scores every document in one pass without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.session import materialize
+from creditlens.llm import text as tx
 
 #: Labelled texts used for training, at most about this many.
 TRAINING_ROWS = 12_000
 #: Hashed words that a model has weights for.
 FEATURES = 1 << 18
 FOLDS = 3
+#: Lengths of the starts of words that stand for their inflected and compound forms.
+STEM_BYTES = (4, 6, 8)
+#: Passes over the sample, and the price of a weight, which leaves most words without one.
+PASSES, PENALTY = 120, 3e-4
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-
-
-def _featured(texts: DataFrame, text: Column) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_hashed").transform(
-        texts.withColumn("_words", _words(text))).drop("_words")
-
-
-def _with_earlier(texts: DataFrame, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["_hashed", *(f"p_{c}" for c in earlier)], outputCol="_input").transform(texts)
-
-
-def _scored(model: LogisticRegressionModel, texts: DataFrame, category: str) -> DataFrame:
-    model = model.copy().setProbabilityCol("_p").setRawPredictionCol("").setPredictionCol("")
-    return model.transform(texts).withColumn(f"p_{category}", vector_to_array("_p")[1]).drop("_p", "_input")
+@dataclass
+class WordSets:
+    """The distinct hashed words and word stems of some texts: ``word[first[d]:first[d + 1]]`` are those of text ``d``."""
+
+    word: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> WordSets:
+        words = tx.find_words(column, tx.ALPHANUMERIC)
+        sums = tx.prefix_sums(tx.BYTE_CODES[tx.LOWER][words.data])
+        ends = [words.end, *(np.minimum(words.end, words.start + size) for size in STEM_BYTES)]
+        prints = [tx.between(sums, words.start, end) for end in ends]
+        hashed = (np.concatenate(prints) % np.uint64(FEATURES)).astype(np.int64)
+        pairs = np.unique(np.tile(words.document(), len(ends)) * FEATURES + hashed)
+        return cls(pairs % FEATURES, np.searchsorted(pairs, np.arange(len(column) + 1) * FEATURES))
+
+    def per_text(self, weights: np.ndarray) -> np.ndarray:
+        """The summed weights of each text's words."""
+        return np.diff(np.concatenate([[0.0], np.cumsum(weights[self.word])])[self.first])
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """The summed values of the texts that hold each word."""
+        return np.bincount(self.word, np.repeat(values, np.diff(self.first)), FEATURES)
+
+
+def probability(weights: np.ndarray, texts: WordSets, earlier: np.ndarray) -> np.ndarray:
+    """Predictions of a model: a weight per hashed word, one per earlier category, and a constant."""
+    total = texts.per_text(weights[:FEATURES]) + earlier @ weights[FEATURES:-1] + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
+def fit(texts: WordSets, earlier: np.ndarray, label: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with an L1 penalty on the texts flagged in ``used``.
+
+    Accelerated proximal gradient steps, whose length per weight follows from how much input shares it.
+    """
+    def gather(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([texts.per_word(values), values @ earlier, [values.sum()]])
+
+    share = used / max(used.sum(), 1)
+    step = 4 / np.maximum(gather(share * (np.diff(texts.first) + earlier.sum(axis=1) + 1)), 1e-9)
+    price = step * PENALTY
+    price[-1] = 0
+    weights = ahead = np.zeros(FEATURES + earlier.shape[1] + 1)
+    pace = 1.0
+    for _ in range(PASSES):
+        moved = ahead - step * gather(share * (probability(ahead, texts, earlier) - label))
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - price, 0)
+        faster = (1 + np.sqrt(1 + 4 * pace ** 2)) / 2
+        ahead = moved + (pace - 1) / faster * (moved - weights)
+        weights, pace = moved, faster
+    return weights
+
+
+def _best_threshold(found: np.ndarray, label: np.ndarray) -> float:
+    """The probability, in hundredths, with the best F1 score on texts that the model had not seen."""
+    best = (0.0, 0.5)
+    for threshold in np.arange(1, 100) / 100:
+        chosen = found >= threshold
+        best = max(best, (2 * label[chosen].sum() / max(label.sum() + chosen.sum(), 1), threshold))
+    return float(best[1])
 
 
 @dataclass
@@ -48,46 +101,55 @@ class Chain:
     """Fitted models in the order of their categories, with the probability from which each category applies."""
 
     categories: list[str]
-    models: list[LogisticRegressionModel]
+    models: list[np.ndarray]
     thresholds: list[float]
 
     def score(self, texts: DataFrame, text: str = "text") -> DataFrame:
         """Rows as ``row`` with ``p_<category>`` for every category; null and empty texts are scored as wordless."""
-        scored = _featured(texts.select(F.struct("*").alias("row")), F.col(f"row.{text}"))
-        for i, (category, model) in enumerate(zip(self.categories, self.models)):
-            scored = _scored(model, _with_earlier(scored, self.categories[:i]), category)
-        return scored.drop("_hashed")
+        shared = texts.sparkSession.sparkContext.broadcast(self.models)
 
+        def predict(column: pa.Array) -> list[pa.Array]:
+            words, found = WordSets.of(column), np.zeros((len(column), 0))
+            for weights in shared.value:
+                found = np.column_stack([found, probability(weights, words, found)])
+            return [pa.array(p) for p in found.T]
+        return tx.annotate(texts, predict, ", ".join(f"p_{c} double" for c in self.categories), texts.columns, text)
 
-def _best_threshold(scored: DataFrame, category: str) -> float:
-    """The probability, in hundredths, with the best F1 score on texts that the model had not seen."""
-    counts = scored.groupBy(F.floor(F.col(f"p_{category}") * 100).alias("p")).agg(
-        F.sum(category).alias("hits"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("p")).collect()  # at most 101 rows
-    total, hits, n, best = sum(r.hits for r in counts), 0, 0, (0.0, 0.5)
-    for r in counts:
-        hits, n = hits + r.hits, n + r.n
-        best = max(best, (2 * hits / (total + n), r.p / 100))
-    return best[1]
+
+def _word_lists(column: pa.Array) -> list[pa.Array]:
+    texts = WordSets.of(column)
+    return [pa.ListArray.from_arrays(pa.array(texts.first.astype(np.int32)), pa.array(texts.word.astype(np.int32)))]
 
 
 def fit_chain(labelled: DataFrame, categories: list[str]) -> Chain:
-    """Fit one model per category on ``labelled``: ``text`` and a 0/1 column for each category."""
-    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("_fold")
-    rows = materialize(_featured(labelled.select("text", fold, *[F.col(c).cast("double") for c in categories]),
-                                 F.col("text")).drop("text"))
+    """Fit one model per category on ``labelled``, a bounded table of ``text`` and a 0/1 column for each category."""
+    spark = labelled.sparkSession
+    folded = labelled.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    rows = tx.annotate(folded, _word_lists, "words array<int>", ["fold", *categories]).select(
+        "words", "row.*").toArrow().combine_chunks()
+    lists = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(c.cast(pa.list_(pa.int32())) for c in rows.column("words").chunks)])
+    texts = WordSets(lists.flatten().to_numpy().astype(np.int64), lists.offsets.to_numpy().astype(np.int64))
+    fold, earlier = rows.column("fold").to_numpy(), np.zeros((rows.num_rows, 0))
     models, thresholds = [], []
-    for i, category in enumerate(categories):
-        learner = LogisticRegression(featuresCol="_input", labelCol=category, regParam=3e-4, elasticNetParam=1.0, maxIter=40,
-                                     standardization=False)
-        ready = _with_earlier(rows, categories[:i])
-        models.append(learner.fit(ready))
-        unseen = [_scored(learner.fit(ready.where(F.col("_fold") != f)), ready.where(F.col("_fold") == f), category)
-                  for f in range(FOLDS)]
-        rows = unseen[0]
-        for part in unseen[1:]:
-            rows = rows.union(part)
-        rows = materialize(rows)
-        thresholds.append(_best_threshold(rows, category))
+    for category in categories:
+        label = rows.column(category).to_numpy().astype(float)
+        sample = spark.sparkContext.broadcast((texts, earlier, label, fold))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts, earlier, label, fold = sample.value
+            for batch in batches:
+                for left_out in batch.column("id").to_pylist():
+                    weights = fit(texts, earlier, label, fold != left_out)
+                    yield pa.RecordBatch.from_pydict({"id": [left_out], "weights": [weights.tobytes()]})
+        # One model without each fold, and one on all texts: no fold has the last number.
+        fitted = spark.range(0, FOLDS + 1, 1, FOLDS + 1).mapInArrow(run, "id long, weights binary").collect()
+        fitted = {r.id: np.frombuffer(r.weights) for r in fitted}
+        unseen = np.zeros(rows.num_rows)
+        for f in range(FOLDS):
+            unseen = np.where(fold == f, probability(fitted[f], texts, earlier), unseen)
+        models.append(fitted[FOLDS])
+        thresholds.append(_best_threshold(unseen, label))
+        earlier = np.column_stack([earlier, unseen])
     return Chain(categories, models, thresholds)
 
 
