@@ -18,25 +18,23 @@ def attach_features(base: DataFrame, tables: list[DataFrame], on: list[str]) ->
     return reduce(lambda acc, t: acc.join(t, on=on, how="left"), tables, base)
 
 
-def asof_latest(base: DataFrame, history: DataFrame, *, key: list[str], by: str, anchor: str,
+def asof_latest(base: DataFrame, history: DataFrame, *, by: str, anchor: str,
                 date: str, columns: list[str], date_alias: str | None = None) -> DataFrame:
     """Backward as-of join: each spine row gets the history row with the greatest ``date <= anchor``.
 
     There is no age limit and a row with nothing on or before the anchor keeps
-    nulls. It is one left equi-join on ``by`` (the date bound is part of the
-    join condition) and one ``max(struct(date, ...))`` aggregate grouped by
-    ``by`` and the spine's own columns, which reuses the join's partitioning
-    instead of shuffling again. The spine must be unique on ``key``;
-    ``history`` must be unique on (``by``, ``date``).
+    nulls. The match is found once per distinct (``by``, ``anchor``) pair and
+    joined back on both columns, so a busy key has at most one row per day in
+    the search and its spine rows spread over many join keys. ``history`` must
+    be unique on (``by``, ``date``).
     """
-    out_date = date_alias or date
-    hist = history.select(F.col(by).alias("_by"), F.col(date).alias("_date"), *columns)
-    joined = base.join(hist, (base[by] == hist["_by"]) & (hist["_date"] <= base[anchor]), "left")
-    spine_cols = [by] + [c for c in base.columns if c != by]
-    best = joined.groupBy(*spine_cols).agg(
-        F.max(F.struct(F.col("_date"), *[F.col(c) for c in columns])).alias("_best"))
-    return best.select(*base.columns, F.col("_best._date").alias(out_date),
-                       *[F.col(f"_best.{c}").alias(c) for c in columns])
+    asked = base.select(F.col(by).alias("_asked_by"), F.col(anchor).alias("_asked_at")).distinct()
+    hist = history.select(F.col(by).alias("_by"), F.struct(F.col(date).alias("_date"), *columns).alias("_row"))
+    best = asked.join(hist, (F.col("_asked_by") == F.col("_by")) & (F.col("_row._date") <= F.col("_asked_at"))).groupBy(
+        "_asked_by", "_asked_at").agg(F.max("_row").alias("_best"))
+    joined = base.join(best, (F.col(by) == F.col("_asked_by")) & (F.col(anchor) == F.col("_asked_at")), "left")
+    return joined.select(*base.columns, F.col("_best._date").alias(date_alias or date),
+                         *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
 def month_starts_back(anchor_date: str, months: int = 6) -> list:

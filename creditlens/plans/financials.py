@@ -192,7 +192,7 @@ def financial_features(base: DataFrame, statements: DataFrame, *, on_zero: str =
     """
     ratios = financial_ratios(statements, on_zero)
     spine = base.withColumn("_created_date", F.to_date("created_at"))
-    out = asof_latest(spine, ratios, key=["loan_code"], by="borrower_id", anchor="_created_date", date="date",
+    out = asof_latest(spine, ratios, by="borrower_id", anchor="_created_date", date="date",
                       columns=list(RATIOS), date_alias="period_date")
     if drop_future_only:
         has_any = statements.select(F.col("borrower_id").alias("_bid")).distinct()
