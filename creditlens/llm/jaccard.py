@@ -4,9 +4,9 @@ A document is a point: its n-grams are hashed into groups and the counts per
 group are its coordinates. The points are indexed by a tree whose upper level
 splits them by size and whose nodes below each pin one block of coordinates
 to one value. A node overlaps others, as in any R-tree, so a point lies in
-one leaf per block. Two similar sets differ in fewer n-grams than there are
-blocks, hence they agree in all coordinates of at least one block and meet in
-its leaf. Pairs in a leaf are bounded by the sum of the lesser coordinates
+one leaf per block that holds any of its n-grams. Two similar sets differ in
+fewer n-grams than there are blocks, hence they agree in all coordinates of at
+least one block and meet in its leaf. Pairs in a leaf are bounded by the sum of the lesser coordinates
 and the survivors are compared set by set.
 """
 
@@ -28,6 +28,22 @@ from creditlens.session import materialize
 POINT = "size long, point long, parity array<long>, leaves array<long>, ngrams array<long>"
 
 
+#: Sets below this size are cut into blocks in ``WAYS`` ways. Two sets at the least similarity then agree in empty blocks
+#: alone, and so miss each other, less than once in 100,000 pairs; larger sets do so more rarely with one way.
+SMALL_SET, WAYS = 64, 5
+
+
+def _summed(ngrams: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the n-grams that fall into each cell, and whether there are any."""
+    order = np.argsort(cell, kind="stable")
+    start = np.flatnonzero(np.diff(cell[order], prepend=-1))
+    sums, filled = np.zeros(cells, np.uint64), np.zeros(cells, bool)
+    if len(start):
+        sums[cell[order][start]] = np.add.reduceat(tx.mix(ngrams)[order], start)
+        filled[cell[order][start]] = True
+    return tx.mix(sums), filled
+
+
 class Sets:
     """Distinct n-grams of a column of texts: ``ngrams[first[d]:first[d + 1]]`` are those of document ``d``, sorted."""
 
@@ -49,33 +65,37 @@ class Sets:
         self.first = np.searchsorted(self.document, np.arange(len(column) + 1))
         self.size = np.diff(self.first)
 
-    def summed(self, cell: np.ndarray, cells: int) -> np.ndarray:
-        """Fingerprints of the n-grams that fall into each cell."""
-        order = np.argsort(cell, kind="stable")
-        start = np.flatnonzero(np.diff(cell[order], prepend=-1))
-        sums = np.zeros(cells, np.uint64)
-        if len(start):
-            sums[cell[order][start]] = np.add.reduceat(tx.mix(self.ngrams)[order], start)
-        return tx.mix(sums)
+    def summed(self) -> np.ndarray:
+        """A fingerprint of each document's whole set."""
+        return _summed(self.ngrams, self.document, len(self.size))[0]
 
     def leaves(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves in which each document lies, and the document of each."""
+        """The leaves in which each document lies, and the document of each.
+
+        Blocks without n-grams make no leaf: unrelated documents would meet
+        there. Similar sets can agree in such blocks alone only if they are
+        small, so small sets are cut into blocks in several ways.
+        """
         bounds = [0, 1]
         while bounds[-1] <= self.size.max(initial=0) + 1:
             bounds.append(bounds[-1] * 100 // percent + 1)
         bounds = np.array([*bounds, bounds[-1] * 100 // percent + 1, bounds[-1] * 10000 // percent ** 2 + 2])
         found, owner = [], []
-        for step in (0, 1):  # similar sets lie in one band of sizes or in two adjacent ones
-            band = np.searchsorted(bounds, self.size, side="right") - 1 + step
-            most = bounds[band + 1] - 1
-            blocks = np.where(self.size > 0, 2 * most * (100 - percent) // (100 + percent) + 1, 0)
-            base = np.concatenate([[0], np.cumsum(blocks)])
-            block = (self.ngrams >> np.uint64(33)).astype(np.int64) % blocks[self.document]
-            sums = self.summed(base[self.document] + block, base[-1])
-            document = np.repeat(np.arange(len(blocks)), blocks)
-            place = (np.arange(base[-1]) - base[document]) << 12 | band[document]
-            found.append(tx.mix(sums + tx.mix(place.astype(np.uint64))))
-            owner.append(document)
+        for way in range(WAYS):
+            cut = (self.size > 0) & ((way == 0) | (self.size < SMALL_SET))
+            inside = cut[self.document]
+            ngrams, of = self.ngrams[inside], self.document[inside]
+            place = (tx.mix(ngrams + np.uint64(way)) >> np.uint64(33)).astype(np.int64)
+            for step in (0, 1):  # similar sets lie in one band of sizes or in two adjacent ones
+                band = np.searchsorted(bounds, self.size, side="right") - 1 + step
+                most = bounds[band + 1] - 1
+                blocks = np.where(cut, 2 * most * (100 - percent) // (100 + percent) + 1, 0)
+                base = np.concatenate([[0], np.cumsum(blocks)])
+                sums, filled = _summed(ngrams, base[of] + place % blocks[of], base[-1])
+                document = np.repeat(np.arange(len(blocks)), blocks)
+                node = ((np.arange(base[-1]) - base[document]) << 12 | band[document]) * WAYS + way
+                found.append(tx.mix(sums + tx.mix(node.astype(np.uint64)))[filled])
+                owner.append(document[filled])
         return np.concatenate(found), np.concatenate(owner)
 
     def parity(self) -> np.ndarray:
@@ -101,7 +121,7 @@ def _ask(words_per_gram: int, percent: int, shards: int) -> Callable:
         for part in repeats.slices(table):
             sets = Sets(part.column("text"), words_per_gram)
             leaves, owner = sets.leaves(percent)
-            points = sets.summed(sets.document, len(sets.size))
+            points = sets.summed()
             first = np.array([p not in seen and not seen.add(p) for p in points.tolist()], bool)
             shard, short = repeats.split(leaves[first[owner]], shards)
             found.append(shard << np.uint64(32) | short | np.uint64(2))
@@ -130,7 +150,7 @@ def _points(words_per_gram: int, percent: int, shards: int) -> Callable:
             kept = per_document > 0
             parity = sets.parity()
             out.append(pa.RecordBatch.from_arrays(
-                [part.column("row"), pa.array(sets.size), pa.array(sets.summed(sets.document, len(sets.size)).view(np.int64)),
+                [part.column("row"), pa.array(sets.size), pa.array(sets.summed().view(np.int64)),
                  lists(parity.reshape(-1), np.full(len(parity), 4)), lists(leaves[order], per_document),
                  lists(sets.ngrams[kept[sets.document]], np.where(kept, sets.size, 0))],
                 names=["row", "size", "point", "parity", "leaves", "ngrams"]))

@@ -1,11 +1,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from creditlens.llm.components import components
-from creditlens.llm.jaccard import keep_one_of_each, similar_documents
+from creditlens.llm.jaccard import Sets, keep_one_of_each, similar_documents
 from tests.llm.conftest import invented_texts
 
 
@@ -67,3 +68,16 @@ def test_long_path_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {101: 100}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_least_similarity_share_a_leaf(percent):
+    for shared in (5, 8, 12, 20, 40, 63, 64, 150):
+        apart = shared * (100 - percent) // percent
+        words = [[f"w{pair}_{i}" for i in range(shared + apart)] for pair in range(300)]
+        texts = [" ".join(part) for w in words for part in (w[:shared + apart // 2], w[:shared] + w[shared + apart // 2:])]
+        leaves, owner = Sets(pa.array(texts), 1).leaves(percent)
+        found = [set() for _ in texts]
+        for leaf, document in zip(leaves.tolist(), owner.tolist()):
+            found[document].add(leaf)
+        assert all(x & y for x, y in zip(found[::2], found[1::2]))
