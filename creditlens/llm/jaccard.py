@@ -170,9 +170,12 @@ def _may_link(percent: int) -> Column:
     return (both - apart) * (100 + percent) >= 2 * percent * both
 
 
-def _verified(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs of points whose sets are as similar as asked for."""
-    x, y = (points.select(F.col("point").alias(c), F.col("ngrams").alias(f"of_{c}")) for c in "ab")
+def _verified(pairs: DataFrame, every: DataFrame, percent: int) -> DataFrame:
+    """The pairs of points whose sets are as similar as asked for; only the sets of points in a pair are moved."""
+    pairs = materialize(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("point")).distinct()
+    sets = every.where(F.size("ngrams") > 0).select("point", "ngrams").join(wanted, "point", "left_semi").dropDuplicates(["point"])
+    x, y = (sets.select(F.col("point").alias(c), F.col("ngrams").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(x, "a").join(y, "b").where(
         shared * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
@@ -194,7 +197,7 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
     schema = T.StructType([dealt.schema["row"], *T.StructType.fromDDL(POINT)])
     every = materialize(dealt.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(
         _points(words_per_gram, percent, shards), schema))
-    points = materialize(every.where(F.size("leaves") > 0).drop("row").dropDuplicates(["point"]))
+    points = materialize(every.where(F.size("leaves") > 0).select("point", "size", "parity", "leaves").dropDuplicates(["point"]))
     # First link every point of a leaf to the one there that shares the most leaves. In a group of near copies that is
     # the text the others were made from, and it mostly joins up the group already.
     leaves = points.select("point", F.size("leaves").alias("shared"), F.explode("leaves").alias("leaf"))
@@ -203,7 +206,7 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
     slim = points.select("point", "size", "parity")
     pairs = pairs.join(slim.alias("x"), F.col("a") == F.col("x.point")).join(
         slim.alias("y"), F.col("b") == F.col("y.point")).where(_may_link(percent)).select("a", "b")
-    links = materialize(_verified(pairs, points, percent))
+    links = materialize(_verified(pairs, every, percent))
     joined = components(links)
     # Then compare what still lies in one leaf without being connected.
     placed = materialize(points.join(joined, F.col("point") == F.col("node"), "left").select(
@@ -214,7 +217,7 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
     more = open_.alias("x").join(open_.alias("y"), (F.col("x.leaf") == F.col("y.leaf")) & (
         F.col("x.point") < F.col("y.point")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent)).select(
         F.col("x.point").alias("a"), F.col("y.point").alias("b")).distinct()
-    joined = components(links.union(_verified(more, points, percent)))
+    joined = components(links.union(_verified(more, every, percent)))
     return every.join(joined, F.col("point") == F.col("node"), "left").select(
         "row", "size", "point", F.when(F.col("size") > 0, F.coalesce("component", "point")).alias("component"))
 
