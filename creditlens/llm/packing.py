@@ -1,10 +1,13 @@
 """Packing of tokenised documents into training sequences of related text.
 
-Documents are dealt into shards of bounded size, each with an inverted index
-of its own whose term weights come from the whole collection. A sequence
-starts with the longest piece left and takes the pieces most like it by BM25
-until it is full; the last piece is cut to fit and its rest goes back into the
-pool, so only the last sequence of a shard needs padding.
+Documents look for related ones in the whole collection: two meet wherever they
+share a pair of their weightiest BM25 terms, and follow the document they meet
+most often. In the order this gives, they are cut into shards of bounded size,
+each with an inverted index of its own whose term weights come from the whole
+collection. A sequence starts with the longest piece left and takes the pieces
+most like it by BM25 until it is full; the last piece is cut to fit and its
+rest goes back into the pool, so only the last sequence of a shard needs
+padding.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from creditlens.session import materialize
 
 #: Tokens a shard holds on average.
 SHARD_TOKENS = 400_000
+#: Weightiest terms of a document; any two of them are a pair under which it meets others.
+LEADING = 6
 #: Distinct words whose tokens a task remembers.
 REMEMBERED = 1_000_000
 #: Saturation of repeated terms and weight of a piece's length in BM25.
@@ -100,17 +105,28 @@ class Tokenizer:
         return self.ids[at], end[words.first]
 
 
+def folded(ids: np.ndarray) -> bytes:
+    """Token ids with all their low halves before all high ones, which are mostly zero and compress to nothing."""
+    return ids.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def unfolded(column: pa.Array) -> list[np.ndarray]:
+    """The token ids of each row of a folded column."""
+    halves = [np.frombuffer(v.as_buffer(), "<u2").reshape(2, -1) for v in column]
+    return [low | high.astype("<u4") << 16 for low, high in halves]
+
+
 def tokenised(documents: DataFrame, carry: list[str], vocabulary: str, end_id: int) -> DataFrame:
-    """The token ids of every text followed by ``end_id``, as little-endian 32-bit values in ``ids``."""
+    """The token ids of every text followed by ``end_id``, folded, in ``ids``."""
     made: list[Tokenizer] = []
 
     def encode(column: pa.Array) -> list[pa.Array]:
         if not made:
             made.append(Tokenizer(vocabulary))
         ids, first = made[0].encode(column)
-        data = np.insert(ids, first[1:], end_id).astype("<u4").tobytes()
-        bounds = (4 * (first + np.arange(len(first)))).tolist()
-        return [pa.array([data[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())]
+        data = np.insert(ids, first[1:], end_id)
+        bounds = (first + np.arange(len(first))).tolist()
+        return [pa.array([folded(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())]
     return tx.annotate(documents, encode, "ids binary", carry)
 
 
@@ -118,8 +134,8 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token ids with the number of this task's documents that hold them."""
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            distinct = np.unique(np.frombuffer(ids.as_buffer(), "<u4"))
+        for ids in unfolded(batch.column("ids")):
+            distinct = np.unique(ids)
             if distinct[-1] >= len(total):
                 total = np.concatenate([total, np.zeros(distinct[-1] + 1 - len(total), np.int64)])
             total[distinct] += 1
@@ -127,6 +143,53 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["token", "holders"])
 
 
+def _meetings(weight: Callable[[], np.ndarray], mean: float) -> Callable:
+    """Each document's ``place`` in an order by its two weightiest terms, and the ``pairs`` of its leading terms."""
+    first, second = np.triu_indices(LEADING, 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+            pieces = unfolded(batch.column("ids"))
+            length = np.array([len(p) for p in pieces])
+            owned, often = np.unique(np.repeat(np.arange(len(pieces)), length) << 32 | np.concatenate(pieces), return_counts=True)
+            owner, term = owned >> 32, owned & 0xFFFFFFFF
+            score = weight()[term] * often / (often + K1 * (1 - B + B * length[owner] / mean))
+            order = np.lexsort((term, -score, owner))
+            order = order[score[order] > 0]
+            owner, term = owner[order], term[order]
+            rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            leading = np.full((len(pieces), LEADING), -1)
+            leading[owner[rank < LEADING], rank[rank < LEADING]] = term[rank < LEADING]
+            place = (leading[:, 0] & 0xFFFFF) << 43 | (leading[:, 1] & 0xFFFFF) << 23 | batch.column("content").to_numpy() & 0x7FFFFF
+            a, b = leading[:, first], leading[:, second]
+            known = np.minimum(a, b) >= 0
+            pairs = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(known.sum(1))]), pa.int32()),
+                pa.array((np.minimum(a, b) << 32 | np.maximum(a, b))[known]))
+            yield pa.RecordBatch.from_arrays([batch.column("order"), pa.array(place), pairs], names=["order", "place", "pairs"])
+    return run
+
+
+def related_shards(tokens: DataFrame, weight: Callable[[], np.ndarray], mean: float, shards: int) -> DataFrame:
+    """The ``shard`` of every document, known by its ``order``, such that related documents share one.
+
+    ``weight`` holds the weight of every token, 0 for those that only one
+    document holds. Under each pair of leading terms the document that comes
+    first by place leads; every document goes to the one that leads it under
+    most pairs. A group too large for a shard is cut by its members' places.
+    """
+    met = materialize(tokens.select("order", F.xxhash64("ids").alias("content"), "ids").mapInArrow(
+        _meetings(weight, mean), "order long, place long, pairs array<long>"))
+    pairs = met.select("place", F.explode("pairs").alias("pair"))
+    leaders = pairs.groupBy("pair").agg(F.min("place").alias("leader"), F.max("place").alias("last")).where("leader < last")
+    chosen = pairs.join(leaders, "pair").groupBy("place", "leader").agg(F.count(F.lit(1)).alias("often")).groupBy(
+        "place").agg(F.max_by("leader", F.struct("often", -F.col("leader"))).alias("leader"))
+    near = met.select("order", "place").distinct().join(chosen, "place", "left").select(
+        "order", "place", F.coalesce("leader", "place").alias("leader"))
+    return materialize(near.repartitionByRange(shards, "leader", "place", "order").select(
+        "order", F.spark_partition_id().alias("shard")))
+
+
 class Index:
     """Inverted index of the pieces of one shard."""
 
@@ -174,7 +237,7 @@ def _pack_shard(weight: Callable[[], np.ndarray], window: int) -> Callable:
     def run(key: tuple, table: pa.Table) -> pa.Table:
         order = np.lexsort((np.array([v.as_buffer().size for v in table.column("ids")]), table.column("order").to_numpy()))
         table = table.take(pa.array(order))
-        pieces = [np.frombuffer(v.as_buffer(), "<u4") for v in table.column("ids")]
+        pieces = unfolded(table.column("ids"))
         rows = [(i, start, size, number, offset)
                 for number, sequence in enumerate(pack(pieces, weight(), window))
                 for (i, start, size), offset in zip(sequence, np.cumsum([0, *(s for _, _, s in sequence)]).tolist())]
@@ -205,11 +268,16 @@ def pack_documents(documents: DataFrame, carry: list[str], vocabulary: str, end_
     holders = np.zeros(max(held.column("token").to_pylist(), default=0) + 1)
     holders[held.column("token").to_numpy()] = held.column("holders").to_numpy()
     weight = spark.sparkContext.broadcast(np.log1p((total.n - holders + 0.5) / (holders + 0.5)))
+    common = spark.sparkContext.broadcast(np.where(holders > 1, weight.value, 0))
     shards = 1 + int((total.tokens or 0) // shard_tokens)
-    order = F.xxhash64("row", "ids")
+    tokens = tokens.withColumn("order", F.xxhash64("row", "ids"))
+    if shards > 1:
+        tokens = tokens.join(related_shards(tokens, lambda: common.value, total.tokens / total.n, shards), "order")
+    else:
+        tokens = tokens.withColumn("shard", F.lit(0))
     schema = T.StructType([tokens.schema["row"], *T.StructType.fromDDL(
         "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")])
-    return tokens.withColumn("order", order).groupBy(F.pmod("order", F.lit(shards)).alias("shard")).applyInArrow(
+    return tokens.groupBy("shard").applyInArrow(
         _pack_shard(lambda: weight.value, window), schema)
 
 

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -40,5 +41,28 @@ def test_like_pieces_score_highest():
     assert scores.argsort()[::-1].tolist()[:3] == [0, 1, 3] and scores[2] == 0
 
 
+def test_related_documents_meet_across_many_shards(spark):
+    # Made-up texts: the two of a pair share a few words of their own among words that all texts use.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+    everyday, texts = [word() for _ in range(300)], []
+    for pair in range(300):
+        topic = [word() for _ in range(12)]
+        for _ in range(2):
+            words = rng.sample(topic, 9) * 2 + rng.choices(everyday, k=40)
+            rng.shuffle(words)
+            texts.append((pair, " ".join(words)))
+    documents = spark.createDataFrame(texts, "topic long, text string")
+    sequences = defaultdict(list)
+    rows = pack_documents(documents, ["topic", "text"], VOCABULARY, 1, 256, 4000).collect()
+    assert len({row.sequence_id >> 24 for row in rows}) > 20
+    for row in rows:
+        sequences[row.row.topic, row.row.text].append(row.sequence_id)
+    met = defaultdict(list)
+    for (topic, _), found in sequences.items():
+        met[topic].append(set(found))
+    assert sum(bool(a & b) for a, b in met.values()) >= 260
+
+
 def test_empty_table(spark, odd_documents):
     assert pack_documents(odd_documents.where(F.lit(False)), ["doc_id"], VOCABULARY).count() == 0
