@@ -1,14 +1,15 @@
 """Conversations rebuilt from messages that quote one another.
 
 Mail and forum messages repeat what they answer in lines that start with
-``>``, one mark per level. The quoted lines are hashed and joined to the
-messages that first wrote them, which shows what each message answers. The
-conversation is then the messages in reply order, without their quotes.
+``>``, one mark per level. The quoted passages are hashed and joined to the
+latest earlier messages that wrote them, which shows what each message
+answers. The conversation is then the messages in reply order, without their
+quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.session import materialize
@@ -36,23 +37,74 @@ def own_words(text: Column) -> Column:
     return F.regexp_replace(own, r"^\n+|\n+$", "")
 
 
+def _hashed_lines(text: Column) -> Column:
+    """The ``level`` and ``hash`` of every line that is not empty."""
+    lines = F.filter(F.transform(_lines(text), lambda line: F.struct(quote_level(line).alias("level"), _plain(line).alias("plain"))),
+                     lambda line: line["plain"] != "")
+    return F.transform(lines, lambda line: F.struct(line["level"].alias("level"), F.md5(line["plain"]).alias("hash")))
+
+
+def _runs(lines: Column) -> Column:
+    """Lines cut wherever the level changes: ``level`` and the hashes of the ``lines`` of each run."""
+    places = F.when(F.size(lines) > 0, F.sequence(F.lit(1), F.size(lines))).otherwise(F.array().cast("array<int>"))
+    starts = F.filter(places, lambda i: (i == 1) | (F.get(lines, i - 1)["level"] != F.get(lines, i - 2)["level"]))
+    ends = F.concat(F.slice(starts, 2, F.size(lines) + 1), F.array(F.size(lines) + 1))
+    return F.filter(F.zip_with(starts, ends, lambda a, b: F.when(a.isNotNull(), F.struct(
+        F.get(lines, a - 1)["level"].alias("level"), F.slice(lines, a, b - a)["hash"].alias("lines")))), lambda run: run.isNotNull())
+
+
+def _passage(lines: Column, start: Column, size: Column) -> Column:
+    return F.unhex(F.md5(F.array_join(F.slice(lines, start, size), "")))
+
+
+def latest_writers(written: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Add to ``quoted`` the ``source``: the latest ``at`` before its own at which ``written`` has the same thread and hash.
+
+    Both are sorted together and cut into blocks of like size, so a phrase
+    that a thread repeats without end is searched by many tasks. A block
+    knows the latest writer in the blocks before it.
+    """
+    both = quoted.withColumn("source", F.lit(None).cast(written.schema["at"].dataType)).unionByName(
+        written.withColumn("source", F.col("at")), allowMissingColumns=True)
+    key = ["thread", "hash"]
+    both = materialize(both.withColumn("wrote", F.col("source").isNotNull()).repartitionByRange(*key, "at", "wrote").withColumn(
+        "block", F.spark_partition_id()))
+    before = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = both.groupBy(*key, "block").agg(F.max("source").alias("last")).select(
+        *key, "block", F.max("last").over(before).alias("earlier")).where("earlier is not null")
+    within = Window.partitionBy(*key, "block").orderBy("at", "wrote").rowsBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("source", F.max("source").over(within)).where("not wrote").join(blocks, [*key, "block"], "left")
+    return found.withColumn("source", F.coalesce("source", "earlier")).where("source is not null").drop("wrote", "block", "earlier")
+
+
 def link_replies(messages: DataFrame, within: str, order: str) -> DataFrame:
     """What each quoting message answers: ``thread``, ``at`` and ``reply_to``, the ``at`` of the message answered.
 
     ``messages`` holds ``text``, the mailbox or thread ``within`` which
     quotes are looked up, and the ``order`` in which messages were sent. A
-    message answers the one that first wrote its least deeply quoted lines,
-    and of several the latest. Messages without a thread or order answer
-    nothing and cannot be quoted; a null text has no lines.
+    passage is a run of lines quoted at one level; its source is the latest
+    earlier message that wrote these lines in a row. Single lines are looked
+    up as well and count where no passage of the same level is found. A
+    message answers the source of its least deeply quoted text, and of several
+    the latest. Messages without a thread or order answer nothing and cannot
+    be quoted; a null text has no lines.
     """
-    split = messages.select(F.col(within).alias("thread"), F.col(order).alias("at"), F.explode(_lines(F.col("text"))).alias("line"))
-    split = split.where("thread is not null and at is not null").select(
-        "thread", "at", quote_level(F.col("line")).alias("level"), _plain(F.col("line")).alias("plain")).where("plain <> ''")
-    split = split.select("thread", "at", "level", F.unhex(F.md5("plain")).alias("hash"))
-    written = split.where("level = 0").groupBy("thread", "hash").agg(F.min("at").alias("source"))
-    quoted = split.where("level > 0").groupBy("thread", "hash", "at").agg(F.min("level").alias("level"))
-    return quoted.join(written, ["thread", "hash"]).where("source < at").groupBy("thread", "at").agg(
-        F.min_by("source", F.struct("level", -F.col("source").cast("long"))).alias("reply_to"))
+    lines = messages.select(F.col(within).alias("thread"), F.col(order).alias("at"), _hashed_lines(F.col("text")).alias("all")).where(
+        "thread is not null and at is not null")
+    runs = materialize(lines.select("thread", "at", F.explode(_runs(F.col("all"))).alias("run")).select("thread", "at", "run.*"))
+    size = F.size("lines")
+    quoted = runs.where("level > 0").select("thread", "at", "level", F.explode(F.concat(
+        F.array(F.struct(F.lit(True).alias("whole"), _passage(F.col("lines"), F.lit(1), size).alias("hash"))),
+        F.when(size > 1, F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), F.unhex(F.md5(line)).alias("hash"))))
+        .otherwise(F.array().cast("array<struct<whole: boolean, hash: binary>>")))).alias("part")).select(
+        "thread", "at", "level", "part.*").distinct()
+    # A message is cut into passages only of those lengths that its thread quotes.
+    sizes = runs.where("level > 0").select("thread", F.explode(F.array(F.lit(1), size)).alias("size")).distinct()
+    written = runs.where("level = 0").join(sizes, "thread").where(F.col("size") <= size).select(
+        "thread", "at", "lines", "size", F.explode(F.sequence(F.lit(1), size - F.col("size") + 1)).alias("start")).select(
+        "thread", "at", _passage(F.col("lines"), F.col("start"), F.col("size")).alias("hash")).distinct()
+    return latest_writers(written, quoted).groupBy("thread", "at").agg(
+        F.min_by("source", F.struct("level", ~F.col("whole"), -F.col("source").cast("long"))).alias("reply_to"))
 
 
 def reply_order(replies: DataFrame) -> DataFrame:

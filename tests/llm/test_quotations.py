@@ -24,3 +24,11 @@ def test_replies_follow_quotes(spark):
     assert got[1, 5] == ("Hm", None, 5, 0) and got[1, 6] == ("", None, 6, 0)
     assert got[2, 0] == ("Another thread", None, 0, 0) and got[None, 1][1] is None
     assert conversations_without_quotes(messages.where(F.lit(False))).count() == 0
+
+
+def test_passages_lead_to_the_latest_message_that_wrote_them(spark):
+    # Messages made up for the test; short replies are repeated.
+    messages = [(1, 0, "Yes."), (1, 1, "Thanks."), (1, 2, "Yes.\nThanks.\nBye."), (1, 3, "> Yes.\n> Thanks.\n> Bye.\nWelcome"),
+                (1, 4, "Thanks."), (1, 5, "> Yes.\n> Thanks.\nFine"), (1, 6, "> Thanks.\nThanks."), (1, 7, "> Bye.\n> new\nOh")]
+    rows = conversations_without_quotes(spark.createDataFrame(messages, "conv_id long, turn long, text string")).collect()
+    assert {r.row.turn: r.reply_to for r in rows} == {0: None, 1: None, 2: None, 3: 2, 4: None, 5: 2, 6: 4, 7: 2}
