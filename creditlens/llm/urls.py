@@ -74,6 +74,25 @@ def character_model(texts: DataFrame) -> DataFrame:
     return model.select("gram", (F.ln("p_accepted") - F.ln("p_rejected")).alias("ratio"))
 
 
+def held_out(texts: DataFrame) -> tuple[Column, Column]:
+    """Which texts of a ``known`` side train the models and which calibrate them.
+
+    A fifth of the hosts is held out. A side whose hosts all fall on the same
+    part is divided by text instead, so both parts have some of either side; a
+    side with a single text uses it for both.
+    """
+    apart = F.pmod(F.xxhash64("host"), F.lit(5)) == 0
+    code = F.xxhash64("text")
+    train, calibrate = ~apart, apart
+    for side in texts.where("known is not null and text <> ''").groupBy("known").agg(
+            F.count(F.lit(1)).alias("all"), F.count_if(apart).alias("apart"), F.min(code).alias("low"), F.max(code).alias("high")).collect():
+        if side["apart"] in (0, side["all"]):
+            here, out = F.col("known") == side.known, (code == side.low) | ((F.pmod(code, F.lit(5)) == 0) & (code != side.high))
+            train = F.when(here, ~out | F.lit(side.low == side.high)).otherwise(train)
+            calibrate = F.when(here, out).otherwise(calibrate)
+    return train, calibrate
+
+
 def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """Allow or block every URL.
 
@@ -87,9 +106,10 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str, s
     parsed = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path")).withColumn(
         "found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
     texts = parsed.groupBy("text").agg(F.first("host").alias("host"), F.first("found.verdict").alias("known"))
-    unseen = F.pmod(F.xxhash64("host"), F.lit(5)) == 0
-    texts = materialize(texts.select("text", "known", unseen.alias("unseen")))
-    side = lambda verdict: F.when((F.col("known") == verdict) & ~F.col("unseen"), 1).otherwise(0)
+    texts = materialize(texts)
+    train, calibrate = held_out(texts)
+    texts = texts.select("text", "known", train.alias("train"), calibrate.alias("unseen"))
+    side = lambda verdict: F.when((F.col("known") == verdict) & F.col("train"), 1).otherwise(0)
     model = character_model(texts.select("text", side("allow").alias("accepted"), side("block").alias("rejected")))
     scores = materialize(_grams(texts, "text", "known", "unseen").join(model, "gram").groupBy("text", "known", "unseen")
                          .agg(F.avg("ratio").alias("score")))

@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditlens.llm.urls import RULES, judge_urls
@@ -39,6 +40,17 @@ def test_model_tells_unseen_urls_apart(spark):
     assert right >= 90
 
 
+@pytest.mark.parametrize("good_host,bad_host", [(g, b) for g, b in ((0, 0), (1, 2))])
+def test_model_judges_where_each_side_has_one_host(spark, good_host, bad_host):
+    # Made-up hosts: whether or not a host is among those held out, both sides have to be learned and compared.
+    good = [f"http://news{good_host}.org/fr/story-about-weather-{i}" for i in range(60)]
+    bad = [f"http://xx{bad_host}.net/win-cash-casino-{i}" for i in range(60)]
+    asked = [f"http://q{i}.com/{path}-{i}" for i in range(20) for path in ("story-about-weather", "win-cash-casino")]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(good + bad + asked)], "page_id long, url string")
+    got = {r.row.url: r.verdict for r in judge_urls(pages).collect()}
+    assert sum((got[u] == "allow") == ("weather" in u) for u in asked) >= 36
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([("x", None)], "url string, page_id long").where(F.lit(False))
     assert judge_urls(pages).count() == 0
