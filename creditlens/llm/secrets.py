@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from creditlens.llm import text as tx
 from creditlens.session import checkpoint_root
 
+#: A private key up to its END line, or where that is missing, its header lines and the lines of base64 that follow.
+PRIVATE_KEY = (r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+               r"|(?:\s*\n[ \t]*[A-Za-z][A-Za-z0-9-]*:[^\n]*)*(?:\s*\n[ \t]*[A-Za-z0-9+/]+={0,2}(?=[ \t]*(?:\r?\n|\Z)))*)")
 #: Kind, pattern, group that is measured and its least length. Findings are listed in this order where they start together.
 RULES = [
     ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----)?", 0, 1),
+    ("private_key", PRIVATE_KEY, 0, 1),
     ("code_host", r"gh[opsu]_[A-Za-z0-9]+", 0, 40),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 FINDINGS = "array<struct<start: int, kind: string, end: int>>"
 LEDGER = f"blob binary, rules string, findings {FINDINGS}"
 
