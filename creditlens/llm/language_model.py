@@ -7,7 +7,7 @@ through its failure arc, which carries the price of backing off to the context
 without its first word. A text is read once from left to right.
 
 No task needs the whole automaton. Texts are dealt into chunks; a chunk asks
-for the counts of the n-grams that it holds, builds the part of the automaton
+for the counts of the n-grams that it shares with others, builds the part of the automaton
 that its texts can reach, and reads them. Counts are kept in shards of bounded
 size that grow in number with the collection.
 """
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,14 +27,15 @@ from pyspark.sql import types as T
 from creditlens.llm import text as tx
 
 #: Text bytes of a chunk, which one task holds at a time.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Words of the longest n-grams.
 ORDER = 3
 #: How many observations the shorter context's prediction is worth.
 PRIOR = 500.0
 #: Words that one lane of the traversal reads.
 LANE = 256
-MESSAGES = "shard long, chunk long, keys binary, counts binary"
+QUESTIONS = "shard long, chunk long, size int, keys binary, counts binary"
+ANSWERS = "shard long, chunk long, size int, counts binary"
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -50,51 +52,55 @@ def unpack(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-@dataclass
 class Grams:
-    """The n-grams of some texts.
+    """The n-grams of a chunk of texts, size by size.
 
-    ``keys`` are their distinct fingerprints in order. ``at[k - 1][i]`` is the
-    n-gram of ``k`` tokens that starts at token ``i`` (-1 where the text ends
-    before). ``first`` bounds the tokens of each text, its end token included.
+    ``keys[k]`` are the distinct fingerprints of those with ``k`` tokens, in
+    order, and ``at[k][i]`` is the one that starts at token ``i`` (-1 where the
+    text ends before). ``first`` bounds the tokens of each text, its end token
+    included. ``counts`` hold occurrences in training and ``shared`` whether
+    another chunk holds an n-gram too, once :meth:`learn` has been told.
     """
 
-    keys: np.ndarray
-    at: list[np.ndarray]
-    first: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table, order: int) -> Grams:
-        sizes, starts, prints, total = [np.zeros(1, np.int64)], [[] for _ in range(order)], [[] for _ in range(order)], 0
+    def __init__(self, table: pa.Table):
+        codes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for batch in table.select(["text"]).to_batches():
             for part in tx.text_slices(batch, 0):
                 words = tx.find_words(part.column(0), tx.SPACED)
-                codes = np.insert(words.fingerprints(lower=True), words.first[1:], _END)
-                first = words.first + np.arange(len(words.first))
-                for k in range(order):
-                    start, found = tx.windows(codes, first, k + 1)
-                    starts[k].append(start + total)
-                    prints[k].append(found)
-                sizes.append(np.diff(first))
-                total += len(codes)
-        lengths = [sum(map(len, p)) for p in prints]
-        keys, where = np.unique(np.concatenate([np.zeros(0, np.uint64), *(p for k in prints for p in k)]), return_inverse=True)
-        at = []
-        for k, part in enumerate(np.split(where, np.cumsum(lengths)[:-1])):
-            full = np.full(total, -1, np.int64)
-            full[np.concatenate([np.zeros(0, np.int64), *starts[k]])] = part
-            at.append(full)
-        return cls(keys, at, np.cumsum(np.concatenate(sizes)))
-
-    def counts(self, used: np.ndarray) -> np.ndarray:
-        """How often each n-gram occurs in the texts flagged in ``used``."""
-        token = np.repeat(used, np.diff(self.first))
-        return sum(np.bincount(a[token & (a >= 0)], minlength=len(self.keys)) for a in self.at)
+                codes.append(np.insert(words.fingerprints(lower=True), words.first[1:], _END))
+                sizes.append(words.counts() + 1)
+        self.codes, self.first = np.concatenate(codes), np.cumsum(np.concatenate(sizes))
+        self.trained = np.repeat(table.column("trained").to_numpy(zero_copy_only=False), np.diff(self.first))
+        self.keys, self.at, self.counts, self.shared, self.asked = ({} for _ in range(5))
+
+    def add(self, size: int) -> None:
+        """Find the n-grams of ``size`` tokens, and those whose counts must be asked for.
+
+        What no other chunk holds is not part of anything that another chunk holds, so
+        the counts of longer n-grams around it are known here.
+        """
+        start, prints = tx.windows(self.codes, self.first, size)
+        self.keys[size], place, where = np.unique(prints, return_index=True, return_inverse=True)
+        self.at[size] = np.full(len(self.codes), -1, np.int32)
+        self.at[size][start] = where
+        self.counts[size] = np.bincount(where, self.trained[start], len(place)).astype(np.int64)
+        self.shared[size] = np.zeros(len(place), bool)
+        self.asked[size] = np.arange(len(place))
+        if size > 2:
+            shared, shorter, start = self.shared[size - 1], self.at[size - 1], start[place]
+            self.asked[size] = np.flatnonzero(shared[shorter[start]] & shared[shorter[start + 1]])
+
+    def learn(self, size: int, answers: pa.Table) -> None:
+        """Take over the counts of the whole collection."""
+        answers = answers.filter(pc.equal(answers.column("size"), size)).sort_by("shard")
+        told = np.concatenate([np.zeros(0, np.uint64), *(unpack(c.as_buffer()) for c in answers.column("counts"))])
+        self.counts[size][self.asked[size]] = told >> np.uint64(1)
+        self.shared[size][self.asked[size]] = told & np.uint64(1)
 
 
 @dataclass
 class Automaton:
-    """States are n-grams by their place in ``Grams.keys``; the last state is the empty context.
+    """States are n-grams, numbered from the shortest; the last state is the empty context.
 
     ``arc`` holds, in order, state times the number of states plus word.
     """
@@ -107,28 +113,33 @@ class Automaton:
     memory: int
 
     @classmethod
-    def build(cls, grams: Grams, counts: np.ndarray, tokens: int, distinct: int, prior: float) -> Automaton:
+    def build(cls, grams: Grams, tokens: int, distinct: int, prior: float) -> Automaton:
         """Smoothed weights of the n-grams with a count: observations plus ``prior`` times the shorter context's prediction."""
-        root, floor = len(grams.keys), tokens + 0.5 * (distinct + 1)
-        chance = (counts + 0.5) / floor
-        failure = np.full(root + 1, root)
-        back_off = np.append(prior / (counts + prior), 0.5 / floor)
-        arcs, targets, made = [], [], []
-        for k, at in enumerate(grams.at):
-            start = np.flatnonzero(at >= 0)
-            gram, place = np.unique(at[start], return_index=True)
-            start, gram = start[place][counts[gram] > 0], gram[counts[gram] > 0]
-            state = np.full(len(gram), root)
-            if k:
-                state, shorter = grams.at[k - 1][start], grams.at[k - 1][start + 1]
-                chance[gram] = (counts[gram] + prior * chance[shorter]) / (counts[state] + prior)
-                failure[gram] = shorter
-            arcs.append(state * (root + 1) + grams.at[0][start + k])
-            made.append(gram)
-            targets.append(gram if k + 1 < len(grams.at) else failure[gram])
-        arcs, made, targets = map(np.concatenate, (arcs, made, targets))
+        sizes, base = list(grams.keys), np.cumsum([0, *map(len, grams.keys.values())])
+        root, floor = int(base[-1]), tokens + 0.5 * (distinct + 1)
+        failure, back_off = np.full(root + 1, root), np.full(root + 1, 0.5 / floor)
+        arcs, weights, targets, shorter_chance = [], [], [], None
+        for size, offset in zip(sizes, base):
+            at, counts = grams.at[size], grams.counts[size]
+            start = np.zeros(len(counts), np.int64)
+            start[at[at >= 0]] = np.flatnonzero(at >= 0)
+            if size == 1:
+                state, chance = np.full(len(counts), root), (counts + 0.5) / floor
+            else:
+                before, after = grams.at[size - 1][start], grams.at[size - 1][start + 1]
+                chance = (counts + prior * shorter_chance[after]) / (grams.counts[size - 1][before] + prior)
+                state = before + base[size - 2]
+                failure[offset:offset + len(counts)] = after + base[size - 2]
+            back_off[offset:offset + len(counts)] = prior / (counts + prior)
+            seen = np.flatnonzero(counts)
+            arcs.append(state[seen] * (root + 1) + grams.at[1][start[seen] + size - 1])
+            weights.append(np.log10(chance[seen]))
+            targets.append(seen + offset if size < sizes[-1] else failure[seen + offset])
+            shorter_chance = chance
+        arcs = np.concatenate(arcs)
         order = np.argsort(arcs)
-        return cls(arcs[order], np.log10(chance[made[order]]), targets[order], failure, np.log10(back_off), len(grams.at) - 1)
+        return cls(arcs[order], np.concatenate(weights)[order], np.concatenate(targets)[order], failure,
+                   np.log10(back_off), len(sizes) - 1)
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in every state: the next states and the log-probabilities of the words."""
@@ -173,42 +184,59 @@ def shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.searchsorted((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
 
 
-def _trained(table: pa.Table) -> np.ndarray:
-    return table.column("trained").to_numpy(zero_copy_only=False)
+def _questions(grams: Grams, sizes: list[int], chunk: int, shards: int) -> pa.Table:
+    rows = []
+    for size in sizes:
+        keys, counts = (x[grams.asked[size]] for x in (grams.keys[size], grams.counts[size]))
+        bounds = shard_bounds(keys, shards).tolist()
+        rows += [(shard, chunk, size, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
+                 for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+    columns = list(zip(*rows)) or [[]] * 5
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                    names=["shard", "chunk", "size", "keys", "counts"])
 
 
-def _ask(order: int, shards: int) -> Callable:
+def _ask_short(order: int, shards: int) -> Callable:
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        """The distinct n-grams of a chunk and their counts in it, by shard."""
-        grams = Grams.of(table, order)
-        counts, bounds = grams.counts(_trained(table)), shard_bounds(grams.keys, shards)
-        shard = np.flatnonzero(np.diff(bounds))
-        return pa.table({
-            "shard": shard, "chunk": np.full(len(shard), key[0].as_py()),
-            "keys": pa.array([pack(np.diff(grams.keys[a:b], prepend=np.uint64(0))) for a, b in zip(bounds[shard], bounds[shard + 1])], pa.binary()),
-            "counts": pa.array([pack(counts[a:b]) for a, b in zip(bounds[shard], bounds[shard + 1])], pa.binary())})
+        """A chunk's words and pairs, with their counts in it."""
+        grams, sizes = Grams(table), list(range(1, min(order, 2) + 1))
+        for size in sizes:
+            grams.add(size)
+        return _questions(grams, sizes, key[0].as_py(), shards)
+    return ask
+
+
+def _ask_longer(size: int, shards: int) -> Callable:
+    def ask(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        """A chunk's n-grams of one size that other chunks may hold."""
+        grams = Grams(table)
+        for shorter in range(2, size):
+            grams.add(shorter)
+            grams.learn(shorter, answers)
+        grams.add(size)
+        return _questions(grams, [size], key[0].as_py(), shards)
     return ask
 
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
-    """For each chunk that asked, the counts of its n-grams over all chunks."""
+    """For each chunk that asked: twice the counts of its n-grams over all chunks, plus one if another chunk asked too."""
     keys = [np.cumsum(unpack(k.as_buffer())) for k in table.column("keys")]
     counts = np.concatenate([unpack(c.as_buffer()) for c in table.column("counts")])
     where = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    total = np.bincount(where, counts).astype(np.int64)[where]
-    parts = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"shard": table.column("shard"), "chunk": table.column("chunk"),
-                     "counts": pa.array([pack(p) for p in parts], pa.binary())})
+    told = 2 * np.bincount(where, counts).astype(np.int64) + (np.bincount(where) > 1)
+    parts = np.split(told[where], np.cumsum([len(k) for k in keys])[:-1])
+    return table.select(["shard", "chunk", "size"]).append_column("counts", pa.array([pack(p) for p in parts], pa.binary()))
 
 
 def _score(order: int, tokens: int, distinct: int, prior: float) -> Callable:
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams.of(table, order)
-        counts = [unpack(c.as_buffer()) for c in answers.sort_by("shard").column("counts")]
-        counts = np.concatenate([np.zeros(0, np.uint64), *counts]).astype(np.int64)
-        seen, text = counts[grams.at[0]], np.repeat(np.arange(len(table)), np.diff(grams.first))
+        grams = Grams(table)
+        for size in range(1, order + 1):
+            grams.add(size)
+            grams.learn(size, answers)
+        seen, text = grams.counts[1][grams.at[1]], np.repeat(np.arange(len(table)), np.diff(grams.first))
         base = np.log10((seen + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        found = Automaton.build(grams, counts, tokens, distinct, prior).read(grams.at[0], grams.first)
+        found = Automaton.build(grams, tokens, distinct, prior).read(grams.at[1], grams.first)
         return pa.table({"row": table.column("row"), "n_tokens": np.diff(grams.first),
                          "n_known": np.bincount(text, seen > 0, len(table)).astype(np.int64),
                          "base_score": np.bincount(text, base, len(table)), "score": found})
@@ -252,8 +280,11 @@ def score_texts(documents: DataFrame, trained: Column, carry: list[str], *, text
     tokens, distinct = learnt.tokens or 0, learnt.distinct
     chunks = 1 + size // chunk_bytes
     dealt = frame.withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(chunks)))
-    asked = dealt.groupBy("chunk").applyInArrow(_ask(order, chunks), MESSAGES)
-    answers = asked.groupBy("shard").applyInArrow(_answer, "shard long, chunk long, counts binary")
+    shards = 1 + chunks // 2
+    answers = dealt.groupBy("chunk").applyInArrow(_ask_short(order, shards), QUESTIONS).groupBy("shard").applyInArrow(_answer, ANSWERS)
+    for size in range(3, order + 1):
+        asked = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_ask_longer(size, shards), QUESTIONS)
+        answers = answers.union(asked.groupBy("shard").applyInArrow(_answer, ANSWERS))
     schema = T.StructType([dealt.schema["row"], *T.StructType.fromDDL(
         "n_tokens long, n_known long, base_score double, score double")])
     rows = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
