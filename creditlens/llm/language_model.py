@@ -35,7 +35,9 @@ PRIOR = 500.0
 #: Words that one lane of the traversal reads.
 LANE = 256
 QUESTIONS = "shard long, chunk long, size int, keys binary, counts binary"
-ANSWERS = "shard long, chunk long, size int, counts binary"
+ANSWERS = "shard long, chunk long, size int, n long, shared binary, counts binary"
+#: Bits that tell the n-grams of a shard apart. A shard holds a few million, so two of them clash as rarely at any size.
+KEY_BITS = 48
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -62,7 +64,7 @@ class Grams:
     another chunk holds an n-gram too, once :meth:`learn` has been told.
     """
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, shards: int):
         codes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for batch in table.select(["text"]).to_batches():
             for part in tx.text_slices(batch, 0):
@@ -70,6 +72,7 @@ class Grams:
                 codes.append(np.insert(words.fingerprints(lower=True), words.first[1:], _END))
                 sizes.append(words.counts() + 1)
         self.codes, self.first = np.concatenate(codes), np.cumsum(np.concatenate(sizes))
+        self.dropped = np.uint64(max(0, 64 - KEY_BITS - shards.bit_length()))
         self.trained = np.repeat(table.column("trained").to_numpy(zero_copy_only=False), np.diff(self.first))
         self.keys, self.at, self.counts, self.shared, self.asked = ({} for _ in range(5))
 
@@ -80,7 +83,7 @@ class Grams:
         the counts of longer n-grams around it are known here.
         """
         start, prints = tx.windows(self.codes, self.first, size)
-        self.keys[size], place, where = np.unique(prints, return_index=True, return_inverse=True)
+        self.keys[size], place, where = np.unique(prints >> self.dropped << self.dropped, return_index=True, return_inverse=True)
         self.at[size] = np.full(len(self.codes), -1, np.int32)
         self.at[size][start] = where
         self.counts[size] = np.bincount(where, self.trained[start], len(place)).astype(np.int64)
@@ -91,11 +94,13 @@ class Grams:
             self.asked[size] = np.flatnonzero(shared[shorter[start]] & shared[shorter[start + 1]])
 
     def learn(self, size: int, answers: pa.Table) -> None:
-        """Take over the counts of the whole collection."""
+        """Take over what the shards know, with or without the counts of the whole collection."""
         answers = answers.filter(pc.equal(answers.column("size"), size)).sort_by("shard")
-        told = np.concatenate([np.zeros(0, np.uint64), *(unpack(c.as_buffer()) for c in answers.column("counts"))])
-        self.counts[size][self.asked[size]] = told >> np.uint64(1)
-        self.shared[size][self.asked[size]] = told & np.uint64(1)
+        self.shared[size][self.asked[size]] = np.concatenate([np.zeros(0, bool), *(
+            np.unpackbits(np.frombuffer(c.as_buffer(), np.uint8), count=n) for c, n in zip(answers.column("shared"), answers.column("n").to_pylist()))])
+        if "counts" in answers.column_names:
+            self.counts[size][self.asked[size]] = np.concatenate(
+                [np.zeros(0, np.uint64), *(unpack(c.as_buffer()) for c in answers.column("counts"))])
 
 
 @dataclass
@@ -189,7 +194,7 @@ def _questions(grams: Grams, sizes: list[int], chunk: int, shards: int) -> pa.Ta
     for size in sizes:
         keys, counts = (x[grams.asked[size]] for x in (grams.keys[size], grams.counts[size]))
         bounds = shard_bounds(keys, shards).tolist()
-        rows += [(shard, chunk, size, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
+        rows += [(shard, chunk, size, pack(np.diff(keys[a:b] >> grams.dropped, prepend=np.uint64(0))), pack(counts[a:b]))
                  for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
     columns = list(zip(*rows)) or [[]] * 5
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
@@ -199,7 +204,7 @@ def _questions(grams: Grams, sizes: list[int], chunk: int, shards: int) -> pa.Ta
 def _ask_short(order: int, shards: int) -> Callable:
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         """A chunk's words and pairs, with their counts in it."""
-        grams, sizes = Grams(table), list(range(1, min(order, 2) + 1))
+        grams, sizes = Grams(table, shards), list(range(1, min(order, 2) + 1))
         for size in sizes:
             grams.add(size)
         return _questions(grams, sizes, key[0].as_py(), shards)
@@ -209,7 +214,7 @@ def _ask_short(order: int, shards: int) -> Callable:
 def _ask_longer(size: int, shards: int) -> Callable:
     def ask(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         """A chunk's n-grams of one size that other chunks may hold."""
-        grams = Grams(table)
+        grams = Grams(table, shards)
         for shorter in range(2, size):
             grams.add(shorter)
             grams.learn(shorter, answers)
@@ -219,18 +224,21 @@ def _ask_longer(size: int, shards: int) -> Callable:
 
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
-    """For each chunk that asked: twice the counts of its n-grams over all chunks, plus one if another chunk asked too."""
+    """For each chunk that asked: the counts of its n-grams over all chunks, and flags for those another chunk holds."""
     keys = [np.cumsum(unpack(k.as_buffer())) for k in table.column("keys")]
     counts = np.concatenate([unpack(c.as_buffer()) for c in table.column("counts")])
     where = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    told = 2 * np.bincount(where, counts).astype(np.int64) + (np.bincount(where) > 1)
-    parts = np.split(told[where], np.cumsum([len(k) for k in keys])[:-1])
-    return table.select(["shard", "chunk", "size"]).append_column("counts", pa.array([pack(p) for p in parts], pa.binary()))
+    bounds = np.cumsum([len(k) for k in keys])[:-1]
+    told = np.split(np.bincount(where, counts).astype(np.int64)[where], bounds)
+    shared = np.split((np.bincount(where) > 1)[where], bounds)
+    return pa.table({
+        **{c: table.column(c) for c in ("shard", "chunk", "size")}, "n": pa.array([len(k) for k in keys], pa.int64()),
+        "shared": pa.array([np.packbits(x).tobytes() for x in shared], pa.binary()), "counts": pa.array(map(pack, told), pa.binary())})
 
 
-def _score(order: int, tokens: int, distinct: int, prior: float) -> Callable:
+def _score(order: int, shards: int, tokens: int, distinct: int, prior: float) -> Callable:
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams(table)
+        grams = Grams(table, shards)
         for size in range(1, order + 1):
             grams.add(size)
             grams.learn(size, answers)
@@ -283,12 +291,13 @@ def score_texts(documents: DataFrame, trained: Column, carry: list[str], *, text
     shards = 1 + chunks // 2
     answers = dealt.groupBy("chunk").applyInArrow(_ask_short(order, shards), QUESTIONS).groupBy("shard").applyInArrow(_answer, ANSWERS)
     for size in range(3, order + 1):
-        asked = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_ask_longer(size, shards), QUESTIONS)
+        shared = answers.where("size > 1").drop("counts")
+        asked = dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(_ask_longer(size, shards), QUESTIONS)
         answers = answers.union(asked.groupBy("shard").applyInArrow(_answer, ANSWERS))
     schema = T.StructType([dealt.schema["row"], *T.StructType.fromDDL(
         "n_tokens long, n_known long, base_score double, score double")])
     rows = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _score(order, tokens, distinct, prior), schema)
+        _score(order, shards, tokens, distinct, prior), schema)
     return Scores(rows, tokens, distinct)
 
 
