@@ -77,6 +77,12 @@ def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+def sheet_names(content: bytes) -> list[str]:
+    """The names of a workbook's sheets in their order."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        return [name for name, _ in _sheet_parts(z)]
+
+
 def decode_cells(path: str, content: bytes, sheets: set[str] | None = None) -> Iterator[tuple]:
     """Cells (path, sheet, row, col, value) of one workbook's wanted sheets; empty cells are skipped."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -116,7 +122,7 @@ def _decoder(sheets: set[str] | None):
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     rows = list(decode_cells(path, bytes(content), sheets))
-                except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError) as error:
+                except Exception as error:  # a damaged or encrypted file can fail in any layer of the format
                     rows = [(path, UNREADABLE, 0, 0, f"{type(error).__name__}: {error}")]
                 yield pd.DataFrame(rows, columns=[f.name for f in schemas.WORKBOOK_CELLS.fields])
     return run
