@@ -1,9 +1,10 @@
 """Jobs over a lake root: each reads the raw tables it needs and returns its result.
 
 Every job takes ``(spark, root)`` where ``root`` holds one Parquet dataset
-per raw table (see :mod:`creditlens.sources.tables`). Jobs only build plans;
-the caller decides whether to collect, show or write the result (see
-:mod:`creditlens.cli`).
+per raw table (see :mod:`creditlens.sources.tables`) and returns its result,
+which the caller may collect, show or write (see :mod:`creditlens.cli`). Jobs
+that read an intermediate table several times, or fit a model, run Spark jobs
+when they are called and keep the table in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators.accuracy import accuracy_ratio
+from creditlens.operators.accuracy import accuracy_ratio, value_counts
+from creditlens.operators.binning import stability_index, weight_of_evidence
+from creditlens.operators.correlation import rank_correlation
+from creditlens.operators.population import PopulationSpec
 from creditlens.operators.population import development_base as _development_base
-from creditlens.plans import bank, bureau, financials, grades, scorecard, screening, workbooks
+from creditlens.plans import bank, bureau, feature_table, financials, grades, scorecard, screening, workbooks
+from creditlens.session import materialize
 from creditlens.sources.tables import Lake
 
 
@@ -198,6 +203,24 @@ def bureau_features_by_request(spark: SparkSession, root: str) -> DataFrame:
     return bureau.bureau_features_by_request(Lake(spark, root).reports_by_request)
 
 
+def bureau_features_by_request_for_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Per base loan: the bureau features of its borrower's latest request up to the creation date."""
+    lake = Lake(spark, root)
+    return materialize(bureau.bureau_features_by_request_for_loans(_base(lake), lake.reports_by_request))
+
+
+def loan_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The modelling table: one row per base loan with the 56 features of all five families."""
+    lake = Lake(spark, root)
+    return materialize(feature_table.loan_features(_base(lake), lake).select(
+        "loan_code", *feature_table.LOAN, *feature_table.FEATURES))
+
+
+def feature_rank_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of every pair of the 56 features, to keep near-copies out of a scorecard."""
+    return rank_correlation(loan_feature_table(spark, root), "loan_code", list(feature_table.FEATURES))
+
+
 def _family_tables(lake: Lake) -> dict[str, DataFrame]:
     base = _base(lake)
     return {
@@ -228,6 +251,18 @@ def approx_feature_deciles(spark: SparkSession, root: str) -> DataFrame:
     return screening.feature_deciles(_family_tables(Lake(spark, root)))
 
 
+def feature_weight_of_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Exact deciles of each catalogued feature with default rate, weight of evidence and information value."""
+    long = screening.family_long(_family_tables(Lake(spark, root)))
+    return weight_of_evidence(value_counts(long, ["feature"]))
+
+
+def feature_stability_index(spark: SparkSession, root: str) -> DataFrame:
+    """Population stability index of each catalogued feature between every two creation years."""
+    tables = {k: t.withColumn("vintage", F.year("created_at").cast("int")) for k, t in _family_tables(Lake(spark, root)).items()}
+    return stability_index(value_counts(screening.family_long(tables, ids=["vintage"]), ["feature", "vintage"]))
+
+
 def workbook_file_list(spark: SparkSession, root: str) -> DataFrame:
     """Workbook files a run would read, with officer folder and per-folder file number."""
     return workbooks.workbook_files(Lake(spark, root).workbook_cells)
@@ -287,11 +322,31 @@ def workbook_feature_screening(spark: SparkSession, root: str) -> DataFrame:
     return screening.undirected_report(feats, list(workbooks.FEATURES))
 
 
-def scorecard_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a default-probability scorecard on the screened features; per base loan pd and points.
+def _scorecard_table(base: DataFrame, lake: Lake) -> DataFrame:
+    return materialize(feature_table.loan_features(base, lake, with_workbooks=False))
+
 
-    Fitting runs Spark jobs (an action) when this function is called.
-    """
-    table = scorecard.model_table(_family_tables(Lake(spark, root)))
+def scorecard_model(spark: SparkSession, root: str) -> DataFrame:
+    """A default-probability scorecard fitted on the screened features; per base loan pd and points."""
+    lake = Lake(spark, root)
+    table = _scorecard_table(_base(lake), lake)
     card = scorecard.fit_scorecard(table, list(scorecard.FEATURES))
     return scorecard.score(card, table, keep=["loan_code", "def_ind"])
+
+
+def scorecard_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and calibration of the scorecard per creation year, fitted on the years before."""
+    lake = Lake(spark, root)
+    return scorecard.validate_by_vintage(_scorecard_table(_base(lake), lake), list(scorecard.FEATURES))
+
+
+def active_loan_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of default of every loan still running, by the scorecard of the closed ones."""
+    lake = Lake(spark, root)
+    active = _development_base(lake.loans, PopulationSpec(statuses=("ACTIVE",), cutoff=None))
+    # Both populations share one pass over the sources; running loans have no outcome yet.
+    base = _base(lake).unionByName(active.withColumn("def_ind", F.lit(None).cast("int")))
+    table = _scorecard_table(base, lake)
+    return materialize(scorecard.fit_and_score(
+        table.where("def_ind is not null"), table.where("def_ind is null"), list(scorecard.FEATURES),
+        keep=["loan_code", "borrower_id", "created_at"]))

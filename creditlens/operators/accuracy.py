@@ -70,6 +70,27 @@ def _quantile_probs(buckets: int) -> list[float]:
     return [i / buckets for i in range(1, buckets)]
 
 
+def running_before(counts: DataFrame, by: list[str], amount: str, *, buckets: int = 256,
+                   accuracy: int = 10000) -> DataFrame:
+    """Add ``before``: the exact sum of ``amount`` over all smaller values of the same ``by`` key.
+
+    ``counts`` has one row per key and value, without null values. See the
+    module's introduction for how the running sum is divided.
+    """
+    # Bounded: one array of buckets - 1 doubles per key, so the broadcast size is known up front.
+    cuts = counts.groupBy(*by).agg(F.percentile_approx("value", _quantile_probs(buckets), accuracy).alias("_cuts"))
+    bucketed = (counts.join(F.broadcast(cuts), on=by, how="inner")
+                .withColumn("_bucket", lower_bound("_cuts", F.col("value"), buckets - 1)).drop("_cuts"))
+    local = Window.partitionBy(*by, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Bounded: at most `buckets` rows per key.
+    offsets = bucketed.groupBy(*by, "_bucket").agg(F.sum(amount).alias("_sum")).select(
+        *by, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = bucketed.withColumn("before", F.coalesce(F.sum(amount).over(local), F.lit(0))).join(
+        F.broadcast(offsets), on=[*by, "_bucket"], how="inner")
+    return ranked.withColumn("before", F.col("before") + F.col("_offset")).drop("_bucket", "_offset")
+
+
 def exact_accuracy(counts: DataFrame, by: list[str], *, buckets: int = 256,
                    accuracy: int = 10000, materialize_counts: bool = True) -> DataFrame:
     """Exact AR statistics per ``by`` key from :func:`value_counts` output.
@@ -87,22 +108,8 @@ def exact_accuracy(counts: DataFrame, by: list[str], *, buckets: int = 256,
         F.sum(F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)).cast("long").alias("scored"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("bad")).otherwise(0)).cast("long").alias("defaults"),
     )
-    scored = counts.where(F.col("value").isNotNull())
-    n_cuts = buckets - 1
-    # Bounded: one array of n_cuts doubles per key, so the broadcast size is known up front.
-    cuts = scored.groupBy(*by).agg(
-        F.percentile_approx("value", _quantile_probs(buckets), accuracy).alias("_cuts"))
-    bucketed = (scored.join(F.broadcast(cuts), on=by, how="inner")
-                .withColumn("bucket", lower_bound("_cuts", F.col("value"), n_cuts)).drop("_cuts"))
-    w_local = (Window.partitionBy(*by, "bucket").orderBy("value")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = bucketed.withColumn("_g_before", F.coalesce(F.sum("good").over(w_local), F.lit(0)))
-    totals = bucketed.groupBy(*by, "bucket").agg(F.sum("good").alias("_bucket_good"))
-    w_off = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # Bounded: at most `buckets` rows per key.
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_good").over(w_off), F.lit(0))).drop("_bucket_good")
-    ranked = local.join(F.broadcast(offsets), on=[*by, "bucket"], how="inner")
-    g_less = (F.col("_g_before") + F.col("_offset")).cast(_BIG)
+    ranked = running_before(counts.where(F.col("value").isNotNull()), by, "good", buckets=buckets, accuracy=accuracy)
+    g_less = F.col("before").cast(_BIG)
     pairs = F.col("bad").cast(_BIG) * (F.lit(2).cast(_BIG) * g_less + F.col("good").cast(_BIG))
     stats = ranked.groupBy(*by).agg(
         F.sum(pairs).alias("_num"),

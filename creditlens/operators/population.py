@@ -14,14 +14,14 @@ class PopulationSpec:
 
     Matching is exact: case and spaces matter. ``cutoff`` is inclusive and is a
     timestamp, so with the default a loan created at 10:00 on the cutoff day is
-    out. ``start`` is an optional inclusive lower bound.
+    out; None sets no bound. ``start`` is an optional inclusive lower bound.
     """
 
     country: str = "SG"
     products: tuple[int, ...] = (8, 10)
     statuses: tuple[str, ...] = ("SET-COMPLETE", "SET-DEFAULT")
     bad_statuses: tuple[str, ...] = ("SET-DEFAULT",)
-    cutoff: str = "2019-12-31 00:00:00"
+    cutoff: str | None = "2019-12-31 00:00:00"
     start: str | None = None
 
 
@@ -35,8 +35,9 @@ def select_population(loans: DataFrame, spec: PopulationSpec = PopulationSpec())
     """Loans of the population; a plain filter that Parquet scans evaluate as pushed predicates."""
     cond = ((F.col("country_code") == F.lit(spec.country))
             & F.col("product_id").isin(list(spec.products))
-            & F.col("status").isin(list(spec.statuses))
-            & (F.col("created_at") <= F.lit(spec.cutoff).cast("timestamp_ntz")))
+            & F.col("status").isin(list(spec.statuses)))
+    if spec.cutoff is not None:
+        cond = cond & (F.col("created_at") <= F.lit(spec.cutoff).cast("timestamp_ntz"))
     if spec.start is not None:
         cond = cond & (F.col("created_at") >= F.lit(spec.start).cast("timestamp_ntz"))
     return loans.where(cond)

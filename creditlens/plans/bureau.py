@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from creditlens import schemas
 from creditlens.functions.expressions import (char_at_is, contains_flag, history_prefix, is_blank, parse_date,
                                               to_integer, to_number)
+from creditlens.operators.joins import asof_latest
 from creditlens.operators.timeseries import ordinal_flags, window_stats
 
 INDIVIDUAL = "cbs_individual_id_number"
@@ -200,3 +201,20 @@ def bureau_features_by_request(reports_by_request: DataFrame) -> DataFrame:
     """Per (borrower, request date, individual): the five features, no maximum over individuals."""
     dated = parse_reports(reports_by_request.where(F.col("cbs_request_date").isNotNull()))
     return features_by_individual(dated, REQUEST_REPORTS)
+
+
+def bureau_features_by_request_for_loans(base: DataFrame, reports_by_request: DataFrame) -> DataFrame:
+    """Per base loan: the features of its borrower's latest request on or before the creation date.
+
+    A request is a borrower and date; each feature is its worst over the
+    request's individuals. An older request never fills gaps of the latest,
+    and loans without one keep a row of nulls.
+    """
+    requests = reports_by_request.where(F.col("cbs_request_date").isNotNull()).select("borrower_id", "cbs_request_date")
+    per_individual = bureau_features_by_request(reports_by_request)
+    # Every request takes part, also one whose reports give no features.
+    worst = requests.unionByName(per_individual, allowMissingColumns=True).groupBy("borrower_id", "cbs_request_date").agg(
+        *[F.max(f).alias(f) for f in FEATURES])
+    spine = base.select("loan_code", "borrower_id", "def_ind", F.to_date("created_at").alias("_created_date"))
+    return asof_latest(spine, worst, by="borrower_id", anchor="_created_date", date="cbs_request_date",
+                       columns=list(FEATURES)).drop("_created_date")
