@@ -7,17 +7,10 @@ sort-merge joins and never a nested loop or Cartesian product.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_features(base: DataFrame, tables: list[DataFrame], on: list[str]) -> DataFrame:
-    """Left-join each feature table to the spine; every spine row survives."""
-    return reduce(lambda acc, t: acc.join(t, on=on, how="left"), tables, base)
-
-
 def asof_latest(base: DataFrame, history: DataFrame, *, by: str, anchor: str,
                 date: str, columns: list[str], date_alias: str | None = None) -> DataFrame:
     """Backward as-of join: each spine row gets the history row with the greatest ``date <= anchor``.

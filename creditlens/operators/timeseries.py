@@ -52,7 +52,8 @@ def _mean(measure: Column, flag: Column, exact: bool, scale: int | None) -> Colu
 
 def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[str, list[str]], *,
                  l6m: str = "in_l6m", l3m: str = "in_l3m", f3m: str = "in_f3m",
-                 on_zero: str = "null", scales: dict[str, int] | None = None) -> DataFrame:
+                 on_zero: str = "null", scales: dict[str, int] | None = None,
+                 more: list[Column] | None = None) -> DataFrame:
     """Per ``by`` key, the requested statistics of each measure over the flagged windows.
 
     ``stats`` maps a measure to any of ``avg``, ``f3m``, ``l3m``, ``trend``,
@@ -63,9 +64,11 @@ def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[
     ``(max - min) / max``. Zero denominators follow :func:`safe_divide`.
     Decimal measures and integer measures listed in ``scales`` (value times
     the scale, see :func:`creditlens.functions.expressions.scaled_sgd`) are
-    summed exactly and turned into doubles only at the end.
+    summed exactly and turned into doubles only at the end. ``more`` are further
+    named aggregates that the same pass computes; they keep their names.
     """
     scales = scales or {}
+    more = more or []
     aggs: list[Column] = [
         F.count(F.when(F.col(l6m), F.lit(1))).alias("_rows_l6m"),
         F.count(F.when(F.col(f3m), F.lit(1))).alias("_rows_f3m"),
@@ -86,7 +89,8 @@ def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[
             aggs.append(F.min(F.when(F.col(l6m), x)).alias(f"_{m}_min"))
         if "sum" in want:
             aggs.append(F.sum(F.when(F.col(l6m), x)).alias(f"_{m}_sum"))
-    grouped = df.groupBy(*by).agg(*aggs)
+    grouped = df.groupBy(*by).agg(*aggs, *more)
+    further = grouped.columns[len(by) + len(aggs):]
 
     for m in measures:
         want = set(stats.get(m, []))
@@ -113,4 +117,4 @@ def window_stats(df: DataFrame, by: list[str], measures: list[str], stats: dict[
         if "sum" in want:
             total = F.when(F.col("_rows_l6m") > 0, F.coalesce(F.col(f"_{m}_sum"), F.lit(0)))
             post.append(_as_double(total, sc).alias(f"{m}_sum_l6m"))
-    return grouped.select(*[F.col(k) for k in by], *post, F.col("_rows_l6m").alias("rows_l6m"))
+    return grouped.select(*[F.col(k) for k in by], *post, F.col("_rows_l6m").alias("rows_l6m"), *further)

@@ -1,8 +1,8 @@
-"""Picking one version of a row per key, ranks and previous periods."""
+"""Picking one version of a row per key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,24 +17,3 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str], payload: list[st
     cols = list(dict.fromkeys(order + payload))
     picked = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_pick"))
     return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in cols])
-
-
-def top_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """First whole row per key under ``order`` (row_number; Spark plans a per-partition group limit)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def recency_rank(by: list[str], date: str) -> Column:
-    """0-based rank of ``date`` within ``by``, newest first."""
-    return (F.row_number().over(Window.partitionBy(*by).orderBy(F.col(date).desc())) - 1).cast("int")
-
-
-def sequence_rank(by: list[str], order: list[Column]) -> Column:
-    """0-based position within ``by`` under ``order``."""
-    return (F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1).cast("int")
-
-
-def previous_period(by: list[str], date: str, column: str) -> Column:
-    """Value of ``column`` at the next earlier ``date`` of the same ``by`` key, whatever the gap."""
-    return F.lag(F.col(column), 1).over(Window.partitionBy(*by).orderBy(F.col(date)))

@@ -1,17 +1,12 @@
 """Credit-bureau report features.
 
-Each report's JSON blob is parsed once with a declared schema. Its two arrays
-are flattened with ``posexplode`` (absent or empty arrays give no rows):
-open accounts feed the history features, interest-bearing unsecured balances
-feed the six-month average and trend. Features are built per (report key,
+Each report's JSON blob is parsed once with a declared schema. One generator
+emits the elements of both its arrays as rows (absent or empty arrays give
+none): open accounts feed the history features, interest-bearing unsecured
+balances the six-month average and trend. Features are built per (report key,
 individual) and, for loan reports, the worst (maximum) over a loan's
-individuals is attached to the loan. Joining on (loan, individual) keeps one
-row per loan instead of multiplying rows across individuals.
-
-Balance months are numbered oldest first with ``row_number``; only the first
-six matter for the features, and filtering on the number lets Spark apply a
-per-partition group limit before the shuffle, so a key with many months costs
-no more than six rows each.
+individuals is attached to the loan. Keeping loan and individual apart keeps
+one row per loan instead of multiplying rows across individuals.
 """
 
 from __future__ import annotations
@@ -100,15 +95,13 @@ def open_accounts(parsed: DataFrame, keys: list[str]) -> DataFrame:
                     history_prefix(a["balance_transfer"]).alias("cash_advance_bt_l6m")))
 
 
-def balance_months(parsed: DataFrame, grain: ReportGrain, first: int | None = None) -> DataFrame:
+def balance_months(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
     """Kept balance elements numbered oldest first per (report key, individual), with window flags.
 
     Elements whose month is missing or unparseable are dropped, and for loan
     reports also those whose balance text contains ``-``. Balances that do not
     parse as numbers are null. Ties within a month go to ``grain.tiebreak``,
-    then array position, then balance. With ``first`` only the ``first``
-    oldest elements per key are kept; the filter is on the row number itself,
-    so Spark applies it as a per-partition group limit before the shuffle.
+    then array position, then balance.
     """
     keys = list(grain.keys)
     extra = [c for c in ("created_time",) if c in parsed.columns and c not in keys]
@@ -124,22 +117,10 @@ def balance_months(parsed: DataFrame, grain: ReportGrain, first: int | None = No
     order = [F.col("month").asc(), *grain.tiebreak_columns(), F.col("position").asc(),
              F.col("balance").asc_nulls_first()]
     w = Window.partitionBy(*keys, INDIVIDUAL).orderBy(*order)
-    numbered = cleaned.withColumn("_rn", F.row_number().over(w))
-    if first is not None:
-        numbered = numbered.where(F.col("_rn") <= first)
-    numbered = numbered.withColumn("order", (F.col("_rn") - 1).cast("int"))
+    numbered = cleaned.withColumn("order", (F.row_number().over(w) - 1).cast("int"))
     return numbered.select(*keys, INDIVIDUAL, "order", "month", "balance").withColumns(ordinal_flags("order"))
 
 
-def balance_features(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
-    """Six-month average and trend of the balance per (report key, individual)."""
-    keys = [*grain.keys, INDIVIDUAL]
-    months = balance_months(parsed, grain, first=6)
-    feats = window_stats(months, keys, ["balance"], {"balance": ["avg", "trend"]})
-    return feats.select(*keys, F.col("balance_avg_l6m").alias("unsecured_bal_int_bearing_avg_l6m"),
-                        F.col("balance_trend_l6m").alias("unsecured_bal_int_bearing_trend_l6m"))
-
-
 def worst_delinquency_code(history: Column) -> Column:
     """4 for any of d, r, s, w; 3 for c; 2 for b; otherwise 1."""
     worst4 = reduce(lambda a, b: a | b, [history.contains(ch) for ch in "drsw"])
@@ -154,34 +135,78 @@ def payment_flags(accounts: DataFrame, keys: list[str]) -> DataFrame:
     return flags.withColumn("partial_payment_count_l6m", reduce(lambda a, b: a + b, [F.col(n) for n in names]).cast("int"))
 
 
+_PAID = [f"month{6 - i}_pp" for i in range(6)]
+
+
+def _account_values() -> dict[str, Column]:
+    """What one open account says; its greatest value over all accounts counts."""
+    return {**{n: char_at_is("full_payment_l6m", i + 1, "n") for i, n in enumerate(_PAID)},
+            "cash_adv_ind_l6m": contains_flag("cash_advance_bt_l6m", "y").cast("int"),
+            "worst_dq_status_l6m": worst_delinquency_code(F.col("payment_behaviour_l6m"))}
+
+
+def _partial_payments() -> Column:
+    return reduce(lambda a, b: a + b, [F.col(n) for n in _PAID]).cast("int").alias("partial_payment_count_l6m")
+
+
 def account_features(accounts: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: partial-payment count, cash-advance indicator and worst delinquency over open accounts."""
-    names = [f"month{6 - i}_pp" for i in range(6)]
-    agg = accounts.groupBy(*keys).agg(
-        *[F.max(char_at_is("full_payment_l6m", i + 1, "n")).alias(n) for i, n in enumerate(names)],
-        F.max(contains_flag("cash_advance_bt_l6m", "y")).cast("int").alias("cash_adv_ind_l6m"),
-        F.max(worst_delinquency_code(F.col("payment_behaviour_l6m"))).cast("int").alias("worst_dq_status_l6m"))
-    count = reduce(lambda a, b: a + b, [F.col(n) for n in names]).cast("int")
-    return agg.select(*keys, count.alias("partial_payment_count_l6m"), "cash_adv_ind_l6m", "worst_dq_status_l6m")
+    agg = accounts.groupBy(*keys).agg(*[F.max(c).alias(n) for n, c in _account_values().items()])
+    return agg.select(*keys, _partial_payments(), "cash_adv_ind_l6m", "worst_dq_status_l6m")
 
 
-def _outer_combine(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer combination of two tables unique on ``keys`` (null keys match each other).
+def report_elements(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
+    """The elements of both arrays as rows of one generator, so that each report is read and parsed once.
 
-    Written as a union and one aggregation: a single shuffle, with none of the
-    extra null-safe join keys a full outer join would hash on.
+    Where ``is_account`` holds, ``acc`` is an open account, elsewhere ``b`` is a
+    kept balance with its ``month`` and ``balance``. The rules are those of
+    :func:`open_accounts` and :func:`balance_months`.
     """
-    both = left.unionByName(right, allowMissingColumns=True)
-    rest = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
-    return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in rest])
+    report, element = F.col("report"), schemas.BUREAU_REPORT
+    account, unsecured = (element[n].dataType.elementType for n in (
+        "cbs_account_status", "cbs_unsecured_balances_interest_bearing_l6m"))
+
+    def rows(array: str, make) -> Column:
+        return F.coalesce(F.transform(report[array], make), F.array())
+
+    accounts = rows("cbs_account_status", lambda a, i: F.struct(
+        F.lit(True).alias("is_account"), i.alias("position"), a.alias("acc"), F.lit(None).cast(unsecured).alias("b")))
+    balances = rows("cbs_unsecured_balances_interest_bearing_l6m", lambda b, i: F.struct(
+        F.lit(False).alias("is_account"), i.alias("position"), F.lit(None).cast(account).alias("acc"), b.alias("b")))
+    extra = [c for c in ("created_time",) if c in parsed.columns]
+    elements = parsed.select(*grain.keys, *extra, report[INDIVIDUAL].alias(INDIVIDUAL), F.inline(F.concat(accounts, balances)))
+    text = F.col("b")["unsecured_bal_int_bearing"]
+    month = parse_date(F.col("b")["year_month"], MONTH_FORMATS)
+    kept = month.isNotNull()
+    if grain.drop_dash_balances:
+        kept = kept & ~F.coalesce(text.contains("-"), F.lit(False))
+    is_open = is_blank(F.col("acc")["date_closed"])
+    return elements.where(F.when(F.col("is_account"), is_open).otherwise(kept)).withColumns(
+        {"month": month, "balance": to_number(text)})
 
 
 def features_by_individual(parsed: DataFrame, grain: ReportGrain) -> DataFrame:
-    """The five bureau features per (report key, individual); a side with no rows gives nulls."""
+    """The five bureau features per (report key, individual); a side with no rows gives nulls.
+
+    The six oldest balance months count. Balances are numbered before accounts
+    within a key, so numbering and all features share one shuffle.
+    """
     keys = [*grain.keys, INDIVIDUAL]
-    bal = balance_features(parsed, grain)
-    acc = account_features(open_accounts(parsed, list(grain.keys)), keys)
-    return _outer_combine(bal, acc, keys).select(*keys, *FEATURES)
+    is_account = F.col("is_account")
+    order = [is_account.asc(), F.col("month").asc(), *grain.tiebreak_columns(), F.col("position").asc(),
+             F.col("balance").asc_nulls_first()]
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    a = F.col("acc")
+    rows = report_elements(parsed, grain).select(
+        *keys, F.when(~is_account, number).alias("order"), "balance", "is_account",
+        history_prefix(a["cash_advance"]).alias("payment_behaviour_l6m"),
+        history_prefix(a["full_payment"]).alias("full_payment_l6m"),
+        history_prefix(a["balance_transfer"]).alias("cash_advance_bt_l6m")).withColumns(ordinal_flags("order"))
+    feats = window_stats(rows, keys, ["balance"], {"balance": ["avg", "trend"]},
+                         more=[F.max(F.when(is_account, c)).alias(n) for n, c in _account_values().items()])
+    return feats.select(*keys, F.col("balance_avg_l6m").alias("unsecured_bal_int_bearing_avg_l6m"),
+                        F.col("balance_trend_l6m").alias("unsecured_bal_int_bearing_trend_l6m"),
+                        _partial_payments(), "cash_adv_ind_l6m", "worst_dq_status_l6m")
 
 
 def base_reports(base: DataFrame, reports_by_loan: DataFrame) -> DataFrame:

@@ -77,11 +77,6 @@ def newest_versions(mapped: DataFrame) -> DataFrame:
     return latest.select("statement", "loan_code", "date", "label", "metric", "value", "created_time")
 
 
-def latest_line_items(items: DataFrame, kind: StatementType) -> DataFrame:
-    """Newest version per (loan_code, date, raw label) of one type's kept, mapped line items."""
-    return newest_versions(mapped_line_items(items, kind))
-
-
 def borrower_metrics(latest: DataFrame, loans: DataFrame, country: str = "SG") -> DataFrame:
     """One value per (statement, borrower, date, metric): the figure of the borrower's latest loan.
 
