@@ -93,9 +93,12 @@ def quality_ledger(documents: DataFrame, carry: list[str], text: str = "text") -
     One row per input row, repeated rows included; null and empty texts have
     no words and fail the rule on length.
     """
-    ledger = tx.annotate(documents, measure, MEASURES, carry, text)
+    return with_failures(tx.annotate(documents, measure, MEASURES, carry, text))
+
+
+def with_failures(measured: DataFrame) -> DataFrame:
     bits = [F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)) for i, condition in enumerate(RULES.values())]
-    return ledger.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
 
 
 def passes(policy: str) -> Column:
@@ -115,7 +118,9 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, policy: str = "2") -> DataFrame:
     """The documents that pass a policy, with their own columns."""
-    return quality_ledger(documents, documents.columns).where(passes(policy)).select("row.*")
+    measured = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+                                tx.computed(measure, MEASURES)(F.col("text").cast("string")).alias("measures"))
+    return with_failures(measured.select("row", "measures.*")).where(passes(policy)).select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,14 +141,32 @@ def runs(flags: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, end
 
 
+def text_bounds(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Where to cut a column of texts into stretches of about ``limit`` bytes."""
+    lengths = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths) // limit)) + 1), len(lengths)]
+    return ((int(low), int(high)) for low, high in zip(cuts[:-1], cuts[1:]) if high > low)
+
+
 def text_slices(batch: pa.RecordBatch, text: int, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``limit`` bytes of text."""
-    lengths = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-    block = np.cumsum(lengths) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(lengths)]
-    for low, high in zip(cuts[:-1], cuts[1:]):
-        if high > low:
-            yield batch.slice(low, high - low)
+    for low, high in text_bounds(batch.column(text), limit):
+        yield batch.slice(low, high - low)
+
+
+def computed(function: Callable[[pa.Array], list[pa.Array]], schema: str) -> Callable[[str | Column], Column]:
+    """``function`` as a column expression: a struct with the fields of ``schema`` for each whole text.
+
+    Only the texts go to Python; other columns stay where they are. For uses
+    that keep or drop rows, or add a few columns, this moves least.
+    """
+    names = T.StructType.fromDDL(schema).names
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [pa.StructArray.from_arrays(function(texts.slice(low, high - low)), names) for low, high in text_bounds(texts)]
+        return pa.concat_arrays(parts) if parts else pa.StructArray.from_arrays(function(texts), names)
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, schema)
 
 
 def annotate(documents: DataFrame, function: Callable[[pa.Array], list[pa.Array]], schema: str,
