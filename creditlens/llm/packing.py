@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from creditlens.session import materialize
 SHARD_TOKENS = 400_000
 #: Weightiest terms of a document; any two of them are a pair under which it meets others.
 LEADING = 6
-#: Distinct words whose tokens a task remembers.
+#: Distinct words whose tokens a worker process remembers.
 REMEMBERED = 1_000_000
 #: Saturation of repeated terms and weight of a piece's length in BM25.
 K1, B = 1.2, 0.75
@@ -105,6 +106,12 @@ class Tokenizer:
         return self.ids[at], end[words.first]
 
 
+@lru_cache(maxsize=1)
+def loaded(vocabulary: str) -> Tokenizer:
+    """The tokenizer of this worker process, which later tasks find with the words it has learnt."""
+    return Tokenizer(vocabulary)
+
+
 def folded(ids: np.ndarray) -> bytes:
     """Token ids with all their low halves before all high ones, which are mostly zero and compress to nothing."""
     return ids.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
@@ -118,12 +125,8 @@ def unfolded(column: pa.Array) -> list[np.ndarray]:
 
 def tokenised(documents: DataFrame, carry: list[str], vocabulary: str, end_id: int) -> DataFrame:
     """The token ids of every text followed by ``end_id``, folded, in ``ids``."""
-    made: list[Tokenizer] = []
-
     def encode(column: pa.Array) -> list[pa.Array]:
-        if not made:
-            made.append(Tokenizer(vocabulary))
-        ids, first = made[0].encode(column)
+        ids, first = loaded(vocabulary).encode(column)
         data = np.insert(ids, first[1:], end_id)
         bounds = (first + np.arange(len(first))).tolist()
         return [pa.array([folded(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())]
@@ -133,12 +136,12 @@ def tokenised(documents: DataFrame, carry: list[str], vocabulary: str, end_id: i
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token ids with the number of this task's documents that hold them."""
     total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in unfolded(batch.column("ids")):
-            distinct = np.unique(ids)
-            if distinct[-1] >= len(total):
-                total = np.concatenate([total, np.zeros(distinct[-1] + 1 - len(total), np.int64)])
-            total[distinct] += 1
+    for batch in (whole.slice(at, 32) for whole in batches for at in range(0, whole.num_rows, 32)):
+        pieces = unfolded(batch.column("ids"))
+        ids, owner = np.concatenate(pieces), np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        holds = np.zeros((len(pieces), max(int(ids.max()) + 1, len(total))), bool)
+        holds[owner, ids] = True
+        total = np.pad(total, (0, holds.shape[1] - len(total))) + holds.sum(axis=0)
     held = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["token", "holders"])
 
@@ -154,7 +157,7 @@ def _meetings(weight: Callable[[], np.ndarray], mean: float) -> Callable:
             owned, often = np.unique(np.repeat(np.arange(len(pieces)), length) << 32 | np.concatenate(pieces), return_counts=True)
             owner, term = owned >> 32, owned & 0xFFFFFFFF
             score = weight()[term] * often / (often + K1 * (1 - B + B * length[owner] / mean))
-            order = np.lexsort((term, -score, owner))
+            order = np.lexsort((-score, owner))  # stable: equal scores stay in the order of their terms
             order = order[score[order] > 0]
             owner, term = owner[order], term[order]
             rank = np.arange(len(owner)) - np.searchsorted(owner, owner)

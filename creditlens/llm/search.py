@@ -193,9 +193,9 @@ def _best_of_part(documents: DataFrame, rows: pa.Table, id_column: str, k: int)
         "id", F.arrow_udf(renumber, "terms array<int>, tf array<long>")("terms", "tf").alias("v"), m.alias("m"))
     queries = [np.unique(rank[code[a:b]]) for a, b in zip(first[:-1], first[1:])]
     tasks = 1 + (size.documents or 0) // TASK_ROWS
-    # The id parts documents with equal vectors, so copies spread over tasks.
+    # Ranges are cut by leading terms; the id parts documents with equal ones, so copies spread over tasks.
     ordered = vectors.select("id", "v.terms", "v.tf", "m").repartitionByRange(
-        max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), "terms", "id").sortWithinPartitions("terms", "id")
+        max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), F.slice("terms", 1, 8), "id").sortWithinPartitions("terms", "id")
     hits = ordered.mapInArrow(_search(queries, weight, k), "query long, document long, score long").withColumn(
         "group", F.spark_partition_id() % MERGED)
     # Every task has its own best; they are merged in two steps, so a query never gathers the hits of all tasks at once.
