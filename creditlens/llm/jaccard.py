@@ -234,8 +234,12 @@ def keep_one_of_each(documents: DataFrame, percent: int = 80, words_per_gram: in
     found = found.select("component", F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", "row.key").alias("order"))
     first = found.groupBy("component").agg(F.min("order").alias("first"))
     others = found.join(first, "component").where(F.col("order") != F.col("first")).select("order.key").distinct()
-    rows = documents.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
-    return rows.join(others, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    repeated = documents.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    # Whole rows move only to meet the keys that go; the few that repeat are reduced apart from the rest.
+    once = rows.join(others.union(repeated), "key", "left_anti")
+    again = rows.join(repeated, "key", "left_semi").join(others, "key", "left_anti").dropDuplicates(["key"])
+    return once.unionByName(again).select("row.*")
 
 
 def similarity_components(spark: SparkSession, root: str) -> DataFrame:
