@@ -173,7 +173,8 @@ def _may_link(percent: int) -> Column:
 def _verified(pairs: DataFrame, every: DataFrame, percent: int) -> DataFrame:
     """The pairs of points whose sets are as similar as asked for; only the sets of points in a pair are moved."""
     pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("point")).distinct()
+    # Written first, so that the join knows how few points it is about before it moves any sets.
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("point")).distinct())
     sets = every.where(F.size("ngrams") > 0).select("point", "ngrams").join(wanted, "point", "left_semi").dropDuplicates(["point"])
     x, y = (sets.select(F.col("point").alias(c), F.col("ngrams").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
