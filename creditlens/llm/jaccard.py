@@ -6,8 +6,8 @@ splits them by size and whose nodes below each pin one block of coordinates
 to one value. A node overlaps others, as in any R-tree, so a point lies in
 one leaf per block that holds any of its n-grams. Two similar sets differ in
 fewer n-grams than there are blocks, hence they agree in all coordinates of at
-least one block and meet in its leaf. Pairs in a leaf are bounded by the sum of the lesser coordinates
-and the survivors are compared set by set.
+least one block and meet in its leaf. Pairs in a leaf are bounded by the sum of
+the lesser coordinates and the survivors are compared set by set.
 """
 
 from __future__ import annotations
@@ -28,11 +28,6 @@ from creditlens.session import materialize
 POINT = "size long, point long, parity array<long>, leaves array<long>, ngrams array<long>"
 
 
-#: Sets below this size are cut into blocks in ``WAYS`` ways. Two sets at the least similarity then agree in empty blocks
-#: alone, and so miss each other, less than once in 100,000 pairs; larger sets do so more rarely with one way.
-SMALL_SET, WAYS = 64, 5
-
-
 def _summed(ngrams: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of the n-grams that fall into each cell, and whether there are any."""
     order = np.argsort(cell, kind="stable")
@@ -73,31 +68,48 @@ class Sets:
         """The leaves in which each document lies, and the document of each.
 
         Blocks without n-grams make no leaf: unrelated documents would meet
-        there. Similar sets can agree in such blocks alone only if they are
-        small, so small sets are cut into blocks in several ways.
+        there. There are more blocks than similar sets can differ in, by
+        about as many as are usually empty. A set with more empty blocks than
+        that could agree with a similar one in empty blocks alone; it also gets
+        leaves for its least n-grams, see :meth:`_sparse_leaves`.
         """
         bounds = [0, 1]
         while bounds[-1] <= self.size.max(initial=0) + 1:
             bounds.append(bounds[-1] * 100 // percent + 1)
         bounds = np.array([*bounds, bounds[-1] * 100 // percent + 1, bounds[-1] * 10000 // percent ** 2 + 2])
+        place = (tx.mix(self.ngrams) >> np.uint64(33)).astype(np.int64)
         found, owner = [], []
-        for way in range(WAYS):
-            cut = (self.size > 0) & ((way == 0) | (self.size < SMALL_SET))
-            inside = cut[self.document]
-            ngrams, of = self.ngrams[inside], self.document[inside]
-            place = (tx.mix(ngrams + np.uint64(way)) >> np.uint64(33)).astype(np.int64)
-            for step in (0, 1):  # similar sets lie in one band of sizes or in two adjacent ones
-                band = np.searchsorted(bounds, self.size, side="right") - 1 + step
-                most = bounds[band + 1] - 1
-                blocks = np.where(cut, 2 * most * (100 - percent) // (100 + percent) + 1, 0)
-                base = np.concatenate([[0], np.cumsum(blocks)])
-                sums, filled = _summed(ngrams, base[of] + place % blocks[of], base[-1])
-                document = np.repeat(np.arange(len(blocks)), blocks)
-                node = ((np.arange(base[-1]) - base[document]) << 12 | band[document]) * WAYS + way
-                found.append(tx.mix(sums + tx.mix(node.astype(np.uint64)))[filled])
-                owner.append(document[filled])
+        for step in (0, 1):  # similar sets lie in one band of sizes or in two adjacent ones
+            band = np.searchsorted(bounds, self.size, side="right") - 1 + step
+            most = bounds[band + 1] - 1
+            blocks = 2 * most * (100 - percent) // (100 + percent) + 1
+            empty = blocks * np.exp(-percent / (100 - percent))
+            blocks = np.where(self.size > 0, blocks + (empty + 3 * np.sqrt(empty)).astype(np.int64), 0)
+            base = np.concatenate([[0], np.cumsum(blocks)])
+            sums, filled = _summed(self.ngrams, base[self.document] + place % blocks[self.document], base[-1])
+            document = np.repeat(np.arange(len(blocks)), blocks)
+            node = ((np.arange(base[-1]) - base[document]) << 12 | band[document]).astype(np.uint64)
+            found.append(tx.mix(sums + tx.mix(node))[filled])
+            owner.append(document[filled])
+            # A similar set is at most 100 / percent times as large, which bounds the blocks in which the two differ.
+            apart = np.minimum(2 * most, self.size + self.size * 100 // percent) * (100 - percent) // (100 + percent)
+            alone = np.bincount(document[~filled], minlength=len(blocks)) - (blocks - apart) + 1
+            for d in np.flatnonzero((alone > 0) & (self.size > 0)):
+                free = node[base[d]:base[d + 1]][~filled[base[d]:base[d + 1]]][:alone[d]]
+                found.append(self._sparse_leaves(d, free, percent))
+                owner.append(np.full(len(found[-1]), d))
         return np.concatenate(found), np.concatenate(owner)
 
+    def _sparse_leaves(self, document: int, free: np.ndarray, percent: int) -> np.ndarray:
+        """A leaf for each of the least n-grams of a set together with each of the empty blocks ``free``.
+
+        Two sets that agree in empty blocks alone share the first of these, and
+        similar sets share one of their least n-grams.
+        """
+        size = self.size[document]
+        least = self.ngrams[self.first[document]:][:size - -(-size * percent // 100) + 1]
+        return tx.mix(tx.mix(least)[:, None] + tx.mix(~free)).reshape(-1)
+
     def parity(self) -> np.ndarray:
         """Whether each of 256 group counts is odd, as four words of 64 bits per document."""
         group = (self.ngrams & np.uint64(255)).astype(np.int64)
@@ -233,7 +245,8 @@ def keep_one_of_each(documents: DataFrame, percent: int = 80, words_per_gram: in
     found = similar_documents(documents.select("doc_id", "text", key.alias("key")), ["doc_id", "key"], words_per_gram,
                               percent).where("component is not null")
     found = found.select("component", F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", "row.key").alias("order"))
-    first = found.groupBy("component").agg(F.min("order").alias("first"))
+    # Written first, so that the join can split a component that holds a large share of the documents.
+    first = materialize(found.groupBy("component").agg(F.min("order").alias("first")))
     others = found.join(first, "component").where(F.col("order") != F.col("first")).select("order.key").distinct()
     repeated = documents.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
@@ -247,6 +260,7 @@ def similarity_components(spark: SparkSession, root: str) -> DataFrame:
     """The size of every document's set of three-word shingles and the least id among the documents it is linked to."""
     found = similar_documents(spark.read.parquet(f"{root}/documents.parquet"), ["doc_id"]).select(
         "row.doc_id", F.col("size").alias("n_shingles"), "component")
-    least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    # Written first, so that the join can split a component that holds a large share of the documents.
+    least = materialize(found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least")))
     return found.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

@@ -70,14 +70,25 @@ def test_long_path_is_one_component(spark):
     assert got == {i: 0 for i in range(1, 41)} | {101: 100}
 
 
-@pytest.mark.parametrize("percent", [80, 90])
+def leaves_by_text(texts, percent):
+    leaves, owner = Sets(pa.array(texts), 1).leaves(percent)
+    found = [set() for _ in texts]
+    for leaf, document in zip(leaves.tolist(), owner.tolist()):
+        found[document].add(leaf)
+    return found
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
 def test_sets_at_the_least_similarity_share_a_leaf(percent):
-    for shared in (5, 8, 12, 20, 40, 63, 64, 150):
+    for shared in (5, 8, 9, 12, 18, 20, 40, 63, 64, 150, 900):
         apart = shared * (100 - percent) // percent
-        words = [[f"w{pair}_{i}" for i in range(shared + apart)] for pair in range(300)]
-        texts = [" ".join(part) for w in words for part in (w[:shared + apart // 2], w[:shared] + w[shared + apart // 2:])]
-        leaves, owner = Sets(pa.array(texts), 1).leaves(percent)
-        found = [set() for _ in texts]
-        for leaf, document in zip(leaves.tolist(), owner.tolist()):
-            found[document].add(leaf)
-        assert all(x & y for x, y in zip(found[::2], found[1::2]))
+        for left in {0, apart // 2, apart}:  # words that only the first of the two has
+            words = [[f"w{pair}_{i}" for i in range(shared + apart)] for pair in range(60000 // shared)]
+            texts = [" ".join(part) for w in words for part in (w[:shared + left], w[:shared] + w[shared + left:])]
+            found = leaves_by_text(texts, percent)
+            assert all(x & y for x, y in zip(found[::2], found[1::2]))
+
+
+def test_unrelated_sets_share_no_leaf():
+    found = leaves_by_text([" ".join(f"w{text}_{i}" for i in range(12 + text % 90)) for text in range(2000)], 80)
+    assert sum(map(len, found)) == len(set().union(*found))
