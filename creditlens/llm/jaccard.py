@@ -25,7 +25,7 @@ from creditlens.llm import text as tx
 from creditlens.llm.components import components
 from creditlens.session import materialize
 
-POINT = "size long, point long, parity array<long>, leaves array<long>, ngrams array<long>"
+POINT = "size long, point long, parity array<long>, fine array<long>, leaves array<long>, ngrams array<long>"
 
 
 def _summed(ngrams: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +116,19 @@ class Sets:
         odd = np.bincount(self.document * 256 + group, minlength=256 * len(self.size)).astype(np.uint8) & 1
         return np.packbits(odd).view(np.int64).reshape(-1, 4)
 
+    def fine_parity(self, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for about as many groups as a set has n-grams, and the number of words per document; only for ``kept`` ones.
+
+        The number of groups is a power of two, so that those of a larger set
+        fold onto those of a smaller one.
+        """
+        words = np.where(kept, 1 << np.ceil(np.log2(np.maximum(self.size, 64) / 64)).astype(np.int64), 0)
+        first = np.concatenate([[0], np.cumsum(words)])
+        of = self.document[kept[self.document]]
+        group = (self.ngrams[kept[self.document]] & (64 * words[of] - 1).astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(64 * first[of] + group, minlength=64 * first[-1]).astype(np.uint8) & 1
+        return np.packbits(odd).view(np.int64), words
+
 
 def _least_ngram(words_per_gram: int) -> Callable[[pa.Array], list[pa.Array]]:
     def least(column: pa.Array) -> list[pa.Array]:
@@ -163,9 +176,10 @@ def _points(words_per_gram: int, percent: int, shards: int) -> Callable:
             parity = sets.parity()
             out.append(pa.RecordBatch.from_arrays(
                 [part.column("row"), pa.array(sets.size), pa.array(sets.summed().view(np.int64)),
-                 lists(parity.reshape(-1), np.full(len(parity), 4)), lists(leaves[order], per_document),
+                 lists(parity.reshape(-1), np.full(len(parity), 4)), lists(*sets.fine_parity(kept)),
+                 lists(leaves[order], per_document),
                  lists(sets.ngrams[kept[sets.document]], np.where(kept, sets.size, 0))],
-                names=["row", "size", "point", "parity", "leaves", "ngrams"]))
+                names=["row", "size", "point", "parity", "fine", "leaves", "ngrams"]))
         return pa.Table.from_batches(out)
     return points
 
@@ -182,12 +196,32 @@ def _may_link(percent: int) -> Column:
     return (both - apart) * (100 + percent) >= 2 * percent * both
 
 
-def _verified(pairs: DataFrame, every: DataFrame, percent: int) -> DataFrame:
-    """The pairs of points whose sets are as similar as asked for; only the sets of points in a pair are moved."""
-    pairs = materialize(pairs)
-    # Written first, so that the join knows how few points it is about before it moves any sets.
+def _apart() -> Column:
+    """The least number of n-grams in which points a and b can differ, by their fine coordinates."""
+    groups = F.least(F.size("fine_a"), F.size("fine_b"))
+
+    def folded(fine: str, group: Column) -> Column:
+        return F.aggregate(F.sequence(group, F.size(fine) - 1, groups), F.lit(0).cast("long"),
+                           lambda odd, i: odd.bitwiseXOR(F.col(fine)[i]))
+    return F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0), lambda total, group: total + F.bit_count(
+        folded("fine_a", group).bitwiseXOR(folded("fine_b", group))))
+
+
+def _verified(pairs: DataFrame, points: DataFrame, every: DataFrame, percent: int) -> DataFrame:
+    """The pairs of points whose sets are as similar as asked for.
+
+    Sets are only moved for pairs that their fine coordinates, a small part of
+    the size, leave open. What is joined is written first: the joins then know
+    how little they are about, and can split a point that many pairs share.
+    """
+    x, y = (points.select(F.col("point").alias(c), F.col("size").alias(f"size_{c}"), F.col("fine").alias(f"fine_{c}"))
+            for c in "ab")
+    both = F.col("size_a") + F.col("size_b")
+    pairs = materialize(materialize(pairs).join(x, "a").join(y, "b").where(
+        (both - _apart()) * (100 + percent) >= 2 * percent * both).select("a", "b"))
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("point")).distinct())
-    sets = every.where(F.size("ngrams") > 0).select("point", "ngrams").join(wanted, "point", "left_semi").dropDuplicates(["point"])
+    sets = materialize(every.where(F.size("ngrams") > 0).select("point", "ngrams").join(wanted, "point", "left_semi")
+                       .dropDuplicates(["point"]))
     x, y = (sets.select(F.col("point").alias(c), F.col("ngrams").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(x, "a").join(y, "b").where(
@@ -210,7 +244,7 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
     schema = T.StructType([dealt.schema["row"], *T.StructType.fromDDL(POINT)])
     every = materialize(dealt.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(
         _points(words_per_gram, percent, shards), schema))
-    points = materialize(every.where(F.size("leaves") > 0).select("point", "size", "parity", "leaves").dropDuplicates(["point"]))
+    points = materialize(every.where(F.size("leaves") > 0).select("point", "size", "parity", "fine", "leaves").dropDuplicates(["point"]))
     # First link every point of a leaf to the one there that shares the most leaves. In a group of near copies that is
     # the text the others were made from, and it mostly joins up the group already.
     leaves = points.select("point", F.size("leaves").alias("shared"), F.explode("leaves").alias("leaf"))
@@ -219,7 +253,7 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
     slim = points.select("point", "size", "parity")
     pairs = pairs.join(slim.alias("x"), F.col("a") == F.col("x.point")).join(
         slim.alias("y"), F.col("b") == F.col("y.point")).where(_may_link(percent)).select("a", "b")
-    links = materialize(_verified(pairs, every, percent))
+    links = materialize(_verified(pairs, points, every, percent))
     joined = components(links)
     # Then compare what still lies in one leaf without being connected.
     placed = materialize(points.join(joined, F.col("point") == F.col("node"), "left").select(
@@ -230,7 +264,7 @@ def similar_documents(documents: DataFrame, carry: list[str], words_per_gram: in
     more = open_.alias("x").join(open_.alias("y"), (F.col("x.leaf") == F.col("y.leaf")) & (
         F.col("x.point") < F.col("y.point")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent)).select(
         F.col("x.point").alias("a"), F.col("y.point").alias("b")).distinct()
-    joined = components(links.union(_verified(more, every, percent)))
+    joined = components(links.union(_verified(more, points, every, percent)))
     return every.join(joined, F.col("point") == F.col("node"), "left").select(
         "row", "size", "point", F.when(F.col("size") > 0, F.coalesce("component", "point")).alias("component"))
 
@@ -242,13 +276,12 @@ def keep_one_of_each(documents: DataFrame, percent: int = 80, words_per_gram: in
     compared and once to be kept; only ids and digests do in between.
     """
     key = F.xxhash64("doc_id", "text")
-    found = similar_documents(documents.select("doc_id", "text", key.alias("key")), ["doc_id", "key"], words_per_gram,
-                              percent).where("component is not null")
-    found = found.select("component", F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", "row.key").alias("order"))
+    every = similar_documents(documents.select("doc_id", "text", key.alias("key")), ["doc_id", "key"], words_per_gram, percent)
+    found = every.where("component is not null").select("component", F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", "row.key").alias("order"))
     # Written first, so that the join can split a component that holds a large share of the documents.
     first = materialize(found.groupBy("component").agg(F.min("order").alias("first")))
-    others = found.join(first, "component").where(F.col("order") != F.col("first")).select("order.key").distinct()
-    repeated = documents.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    others = materialize(found.join(first, "component").where(F.col("order") != F.col("first")).select("order.key").distinct())
+    repeated = materialize(every.groupBy("row.key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
     rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
     # Whole rows move only to meet the keys that go; the few that repeat are reduced apart from the rest.
     once = rows.join(others.union(repeated), "key", "left_anti")

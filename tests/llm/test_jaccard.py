@@ -89,6 +89,15 @@ def test_sets_at_the_least_similarity_share_a_leaf(percent):
             assert all(x & y for x, y in zip(found[::2], found[1::2]))
 
 
+def test_long_texts_of_unequal_size(spark):
+    words = [f"w{i}" for i in range(2600)]
+    texts = [words[:2040], words[:2060], words[:1640], words[300:2340], words[:1000] + words[2000:2600], words[:1310]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = sorted(similar_documents(rows, ["doc_id"], 3, 80).collect(), key=lambda r: r.row.doc_id)
+    label = [r.component for r in found]
+    assert [label.index(c) for c in label] == groups([shingles(" ".join(t), 3) for t in texts], 80) == [0, 0, 0, 3, 4, 5]
+
+
 def test_unrelated_sets_share_no_leaf():
     found = leaves_by_text([" ".join(f"w{text}_{i}" for i in range(12 + text % 90)) for text in range(2000)], 80)
     assert sum(map(len, found)) == len(set().union(*found))
