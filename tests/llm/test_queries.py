@@ -3,8 +3,9 @@
 import hashlib
 import os
 
-from creditlens.llm import decontamination, quality, secrets
+from creditlens.llm import decontamination, jaccard, quality, secrets
 from tests.llm import test_decontamination, test_quality, test_secrets
+from tests.llm.test_jaccard import groups, shingles
 
 ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
@@ -45,3 +46,11 @@ def test_contamination_query(spark):
         n_words, n_hit, found = test_decontamination.expected(want[row.doc_id], items)
         assert (row.n_words, row.n_hit, row.n_items, row.contaminated) == (n_words, n_hit, len(found), n_hit > 0)
         assert row.items_sha256 == digest(",".join(found))
+
+
+def test_similarity_query(spark):
+    rows = spark.read.parquet(f"{ROOT}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
+    sets = [shingles(r.text, 3) for r in rows]
+    want = {r.doc_id: (len(s), rows[g].doc_id) for r, s, g in zip(rows, sets, groups(sets, 90))}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similarity_components(spark, ROOT).collect()}
+    assert got == want
