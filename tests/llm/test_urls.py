@@ -3,7 +3,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from creditlens.llm.urls import RULES, judge_urls
+from creditlens.llm.urls import RULES, character_model, judge_urls, mean_ratio
+from creditlens.session import materialize
 
 URLS = ["http://A.example.NET/en/1?x#y", "https://net/", "http://a.net", "http://a.net?/", "x://b.org/fr/z", "b.org/fr/",
         "http://notnet.com/", "http://example.com/de/1://x", "HTTP://Éxample.com/DE/", None, "", "http://", "a://b://c/d\ne"]
@@ -51,6 +52,14 @@ def test_model_judges_where_each_side_has_one_host(spark, good_host, bad_host):
     assert sum((got[u] == "allow") == ("weather" in u) for u in asked) >= 36
 
 
+def test_characters_of_all_texts_are_not_broadcast(spark):
+    texts = materialize(spark.range(0, 500, 1, 1).select(
+        F.concat(F.lit("news.org/fr/"), "id").alias("text"), (F.col("id") % 2).alias("accepted"), (1 - F.col("id") % 2).alias("rejected")))
+    scores = mean_ratio(texts, character_model(texts), "text")
+    assert "BuildLeft" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.where("score is not null").count() == 500
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([("x", None)], "url string, page_id long").where(F.lit(False))
     assert judge_urls(pages).count() == 0
