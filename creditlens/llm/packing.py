@@ -32,22 +32,51 @@ from creditlens.session import materialize
 SHARD_TOKENS = 400_000
 #: Weightiest terms of a document; any two of them are a pair under which it meets others.
 LEADING = 6
-#: Distinct words whose tokens a worker process remembers.
+#: Distinct pieces of words whose tokens a worker process remembers.
 REMEMBERED = 1_000_000
 #: Saturation of repeated terms and weight of a piece's length in BM25.
 K1, B = 1.2, 0.75
 #: The parts of a word that end in a token of their own, and signs of suffixes and special tokens, which have other parts.
 PARTS, AWKWARD = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), regex.compile("['<]")
+#: The part of a word to which an ASCII character belongs: 1 letters, 2 a digit, 3 other signs; 0 for white space and all other bytes.
+KIND = np.where(np.arange(256) < 128, 3 * tx.SPACED, 0).astype(np.uint8)
+KIND[ord("0"):ord("9") + 1] = 2
+KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+
+
+def find_pieces(column: pa.Array, lower: bool) -> tuple[tx.Words, np.ndarray]:
+    """The words of each text, cut between ASCII characters of different parts, and which pieces are a single such part.
+
+    Words with signs of suffixes and special tokens stay whole and as they
+    are; elsewhere ``lower`` turns A-Z into lower case.
+    """
+    words = tx.find_words(column, tx.SPACED)
+    kind, size = KIND[words.data], len(words.data)
+    awkward = np.flatnonzero((words.data == ord("'")) | (words.data == ord("<")))
+    if len(awkward):
+        whole = np.unique(np.searchsorted(words.start, awkward, side="right") - 1)
+        kind[tx.cover(words.start[whole], words.end[whole], size)] = 0
+    start = np.zeros(size + 1, bool)
+    start[1:size] = (kind[1:] > 0) & (kind[:-1] > 0) & ((kind[1:] != kind[:-1]) | (kind[1:] == 2))
+    end = start.copy()
+    start[words.start], end[words.end] = True, True
+    start, end = np.flatnonzero(start), np.flatnonzero(end)
+    unknown = np.concatenate([[0], np.cumsum(kind == 0)])
+    data = np.where(kind == 1, tx.LOWER[words.data], words.data) if lower else words.data
+    return (tx.Words(data, words.offsets, start, end, np.searchsorted(start, words.offsets)),
+            unknown[start] == unknown[end])
 
 
 class Tokenizer:
-    """Token ids of texts for a vocabulary that drops white space and marks word ends; a word is encoded once."""
+    """Token ids of texts for a vocabulary that drops white space and marks word ends; a piece of a word is encoded once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer as File
         self.file = File.from_file(path)
         self.ends = np.zeros(self.file.get_vocab_size(), bool)
         self.ends[[i for token, i in self.file.get_vocab().items() if token.endswith("</w>")]] = True
+        upper, lower = self._encoded(["A", "a"])
+        self.lower = np.array_equal(upper, lower)
         self.forget()
 
     def forget(self) -> None:
@@ -57,28 +86,31 @@ class Tokenizer:
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.file.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, prints: np.ndarray, words: list[str]) -> None:
-        """Encode new words, given with their fingerprints in order.
+    def learn(self, prints: np.ndarray, words: list[bytes], simple: np.ndarray) -> None:
+        """Encode new pieces, given with their fingerprints in order and whether each is a single part.
 
-        Most words go many to a text and are told apart by the word ends among
-        the tokens. Where those are not as many as expected, and for words
-        with unusual parts, each word is encoded by itself.
+        Most pieces go many to a text and are told apart by the word ends
+        among the tokens. Where those are not as many as expected, and for
+        pieces with unusual parts, each is encoded by itself.
         """
-        parts = np.array([0 if AWKWARD.search(w) else len(PARTS.findall(
-            w if w.isascii() else unicodedata.normalize("NFC", w).lower())) for w in words], np.int64)
+        parts = simple.astype(np.int64)
+        for i in np.flatnonzero(~simple):
+            word = words[i].decode()
+            parts[i] = 0 if AWKWARD.search(word) else len(PARTS.findall(
+                word if word.isascii() else unicodedata.normalize("NFC", word).lower()))
         order = np.argsort(parts == 0, kind="stable")
         joined, found, sizes = np.count_nonzero(parts), [], []
         for low, high in [*((i, min(i + 1024, joined)) for i in range(0, joined, 1024)),
                           *((i, i + 1024) for i in range(joined, len(words), 1024))]:
             some = order[low:high]
             if low < joined:
-                ids = self._encoded([" ".join([words[w] for w in some])])[0]
+                ids = self._encoded([b" ".join([words[w] for w in some.tolist()]).decode()])[0]
                 ends = np.flatnonzero(self.ends[ids]) + 1
                 if len(ends) == parts[some].sum():
                     found.append(ids)
                     sizes.append(np.diff(ends[np.cumsum(parts[some]) - 1], prepend=0))
                     continue
-            single = self._encoded([words[w] for w in some])
+            single = self._encoded([words[w].decode() for w in some])
             found += single
             sizes.append(np.array([len(ids) for ids in single], np.int64))
         place = np.empty(len(words), np.int64)
@@ -91,14 +123,14 @@ class Tokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each text start."""
-        words = tx.find_words(column, tx.SPACED)
+        words, simple = find_pieces(column, self.lower)
         prints, place, back = np.unique(words.fingerprints(), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
         new = ~among(prints, self.known)
         if new.any():
-            data = words.data.tobytes()
-            self.learn(prints[new], [data[words.start[i]:words.end[i]].decode() for i in place[new]])
+            data, place = words.data.tobytes(), place[new]
+            self.learn(prints[new], [data[a:b] for a, b in zip(words.start[place].tolist(), words.end[place].tolist())], simple[place])
         word = self.place[np.searchsorted(self.known, prints)][back]
         size = self.bounds[word + 1] - self.bounds[word]
         end = np.concatenate([[0], np.cumsum(size)])
@@ -123,6 +155,19 @@ def unfolded(column: pa.Array) -> list[np.ndarray]:
     return [low | high.astype("<u4") << 16 for low, high in halves]
 
 
+def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the folded ids of each row, behind their size in bytes; this takes less than Spark's own compression."""
+    for batch in batches:
+        ids = [len(v).to_bytes(4, "little") + pa.compress(v, "zstd", asbytes=True) for v in batch.column("ids").to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+
+def unsqueezed(column: pa.Array) -> list[np.ndarray]:
+    """The token ids of each row of a squeezed column."""
+    return unfolded(pa.array([pa.decompress(v[4:], int.from_bytes(v[:4], "little"), "zstd", asbytes=True)
+                              for v in column.to_pylist()], pa.binary()))
+
+
 def tokenised(documents: DataFrame, carry: list[str], vocabulary: str, end_id: int) -> DataFrame:
     """The token ids of every text followed by ``end_id``, folded, in ``ids``."""
     def encode(column: pa.Array) -> list[pa.Array]:
@@ -238,9 +283,9 @@ def pack(pieces: list[np.ndarray], weight: np.ndarray, window: int) -> list[list
 
 def _pack_shard(weight: Callable[[], np.ndarray], window: int) -> Callable:
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        order = np.lexsort((np.array([v.as_buffer().size for v in table.column("ids")]), table.column("order").to_numpy()))
-        table = table.take(pa.array(order))
-        pieces = unfolded(table.column("ids"))
+        pieces = unsqueezed(table.column("ids"))
+        order = np.lexsort((np.array([len(p) for p in pieces]), table.column("order").to_numpy()))
+        table, pieces = table.select(["row"]).take(pa.array(order)), [pieces[i] for i in order]
         rows = [(i, start, size, number, offset)
                 for number, sequence in enumerate(pack(pieces, weight(), window))
                 for (i, start, size), offset in zip(sequence, np.cumsum([0, *(s for _, _, s in sequence)]).tolist())]
@@ -274,10 +319,11 @@ def pack_documents(documents: DataFrame, carry: list[str], vocabulary: str, end_
     common = spark.sparkContext.broadcast(np.where(holders > 1, weight.value, 0))
     shards = 1 + int((total.tokens or 0) // shard_tokens)
     tokens = tokens.withColumn("order", F.xxhash64("row", "ids"))
+    squeezed = tokens.mapInArrow(squeeze, tokens.schema)
     if shards > 1:
-        tokens = tokens.join(related_shards(tokens, lambda: common.value, total.tokens / total.n, shards), "order")
+        tokens = squeezed.join(related_shards(tokens, lambda: common.value, total.tokens / total.n, shards), "order")
     else:
-        tokens = tokens.withColumn("shard", F.lit(0))
+        tokens = squeezed.withColumn("shard", F.lit(0))
     schema = T.StructType([tokens.schema["row"], *T.StructType.fromDDL(
         "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")])
     return tokens.groupBy("shard").applyInArrow(

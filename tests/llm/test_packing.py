@@ -3,11 +3,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creditlens.llm.packing import Index, pack_documents
+from creditlens.llm.packing import Index, Tokenizer as Encoder, folded, pack_documents, squeeze, unsqueezed
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -35,6 +36,29 @@ def test_every_token_is_packed_once(spark, odd_documents, window, shard_tokens):
         assert [at for at, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= window
 
 
+def test_parts_of_words_are_encoded_once():
+    # Made-up texts: signs, digits and capitals make new words of parts that are already known.
+    rng = random.Random(2)
+    signs = [*"aZb09.,-!'<>|é日\u0301²ΣςSs\x1c\x85\xa0 \n_", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
+    encoder, plain = Encoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    ids, first = encoder.encode(pa.array(texts))
+    for text, low, high in zip(texts, first[:-1], first[1:]):
+        assert ids[low:high].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    encoder.forget()
+    encoder.encode(pa.array(["word, Word. (word) 12 21 word12", "wOrd-word; 2112"]))
+    assert len(encoder.known) == len({"word", ",", ".", "(", ")", "1", "2", "-", ";"})
+
+
+def test_ids_take_less_room_when_moved():
+    rng = np.random.default_rng(3)
+    ids = [rng.zipf(1.3, 3000).clip(max=49_000).astype(np.uint32), np.array([1], np.uint32)]
+    batch = pa.RecordBatch.from_pydict({"ids": pa.array([folded(i) for i in ids], pa.binary())})
+    moved = next(squeeze(iter([batch]))).column("ids")
+    assert all(np.array_equal(a, b) for a, b in zip(unsqueezed(moved), ids, strict=True))
+    assert len(moved[0].as_py()) < 0.9 * len(pa.compress(folded(ids[0]), "lz4_raw", asbytes=True))
+
+
 def test_like_pieces_score_highest():
     pieces = [np.array(p, np.uint32) for p in ([1, 2, 3, 4], [1, 2, 3, 5], [6, 7, 8, 9], [1, 6, 7, 7])]
     scores = Index(pieces, np.ones(10)).like(pieces[0])
