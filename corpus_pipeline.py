@@ -12,16 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.llm import decontamination, jaccard, packing, quality, secrets
-from creditlens.session import materialize
-
-
-#: Bytes of a batch of rows on its way to Python. Counted in rows, a batch of long texts would take far more.
-BATCH_BYTES = 4 << 20
+from creditlens.session import limit_batches, materialize
 
 
 def drop_poor_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Keep documents that pass the quality policy; limits the batches of the session, which later stages share."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    limit_batches(spark)
     return quality.keep_good(documents)
 
 

@@ -13,20 +13,20 @@ padding.
 from __future__ import annotations
 
 import os
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.llm import text as tx
 from creditlens.llm.repeats import among
-from creditlens.session import materialize
+from creditlens.session import limit_batches, materialize
 
 #: Tokens a shard holds on average.
 SHARD_TOKENS = 400_000
@@ -36,10 +36,11 @@ LEADING = 6
 REMEMBERED = 1_000_000
 #: Saturation of repeated terms and weight of a piece's length in BM25.
 K1, B = 1.2, 0.75
-#: The parts of a word that end in a token of their own, and signs of suffixes and special tokens, which have other parts.
-PARTS, AWKWARD = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), regex.compile("['<]")
-#: The part of a word to which an ASCII character belongs: 1 letters, 2 a digit, 3 other signs; 0 for white space and all other bytes.
-KIND = np.where(np.arange(256) < 128, 3 * tx.SPACED, 0).astype(np.uint8)
+#: Stands between pieces that are encoded together; those that hold it themselves are encoded one by one.
+BAR = "|"
+#: The part of a word to which an ASCII character belongs: 1 letters, 2 a digit, 3 other signs; 0 for white space, controls and all other bytes.
+KIND = np.zeros(256, np.uint8)
+KIND[0x21:0x7F] = 3
 KIND[ord("0"):ord("9") + 1] = 2
 KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
 
@@ -73,10 +74,14 @@ class Tokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer as File
         self.file = File.from_file(path)
-        self.ends = np.zeros(self.file.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.file.get_vocab().items() if token.endswith("</w>")]] = True
-        upper, lower = self._encoded(["A", "a"])
+        upper, lower, bar = self._encoded(["A", "a", BAR])
         self.lower = np.array_equal(upper, lower)
+        self.bar = bar[0] if len(bar) == 1 else None
+        # How the vocabulary writes signs that it handles one at a time: ASCII, and Latin letters that don't combine with others.
+        known = [chr(i) for i in range(0x21, 0x250) if i < 0x7F or chr(i).isalpha()]
+        written = [self.file.pre_tokenizer.pre_tokenize_str(self.file.normalizer.normalize_str(c)) for c in known]
+        self.written = {ord(c): parts[0][0] for c, parts in zip(known, written) if len(parts) == 1}
+        self.letters = {chr(i) for i in self.written if chr(i).isalpha()}
         self.forget()
 
     def forget(self) -> None:
@@ -86,33 +91,37 @@ class Tokenizer:
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.file.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, parts: list[str]) -> list[list[int]]:
+        """The ids of single parts, each a run of letters, a digit or a run of other signs: only their merges are left to do."""
+        merge, number = self.file.model.tokenize, attrgetter("id")
+        return [list(map(number, merge(part))) for part in " ".join(parts).translate(self.written).split(" ")]
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of pieces encoded as one text with bars between, and how many each has; None where the bars don't add up."""
+        ids = self._encoded([f" {BAR} ".join(words)])[0]
+        bars = ids == self.bar
+        sizes = np.diff(np.flatnonzero(bars), prepend=-1, append=len(ids)) - 1
+        return (ids[~bars], sizes) if len(sizes) == len(words) else None
+
     def learn(self, prints: np.ndarray, words: list[bytes], simple: np.ndarray) -> None:
         """Encode new pieces, given with their fingerprints in order and whether each is a single part.
 
-        Most pieces go many to a text and are told apart by the word ends
-        among the tokens. Where those are not as many as expected, and for
-        pieces with unusual parts, each is encoded by itself.
+        Single parts need no more than their merges. Most others go many to a
+        text; those that hold a bar are encoded by themselves.
         """
-        parts = simple.astype(np.int64)
-        for i in np.flatnonzero(~simple):
-            word = words[i].decode()
-            parts[i] = 0 if AWKWARD.search(word) else len(PARTS.findall(
-                word if word.isascii() else unicodedata.normalize("NFC", word).lower()))
-        order = np.argsort(parts == 0, kind="stable")
-        joined, found, sizes = np.count_nonzero(parts), [], []
-        for low, high in [*((i, min(i + 1024, joined)) for i in range(0, joined, 1024)),
-                          *((i, i + 1024) for i in range(joined, len(words), 1024))]:
-            some = order[low:high]
-            if low < joined:
-                ids = self._encoded([b" ".join([words[w] for w in some.tolist()]).decode()])[0]
-                ends = np.flatnonzero(self.ends[ids]) + 1
-                if len(ends) == parts[some].sum():
-                    found.append(ids)
-                    sizes.append(np.diff(ends[np.cumsum(parts[some]) - 1], prepend=0))
-                    continue
-            single = self._encoded([words[w].decode() for w in some])
-            found += single
-            sizes.append(np.array([len(ids) for ids in single], np.int64))
+        texts = [word.decode() for word in words]
+        kind = np.array([0 if part or self.letters.issuperset(text) else 1 + (self.bar is None or BAR in text)
+                         for part, text in zip(simple.tolist(), texts)])
+        order, found, sizes = np.argsort(kind, kind="stable"), [], []
+        for k, of in enumerate(np.split(order, np.searchsorted(kind[order], [1, 2]))):
+            for low in range(0, len(of), 1024):
+                some = [texts[w] for w in of[low:low + 1024].tolist()]
+                together = self._together(some) if k == 1 else None
+                if together is None:
+                    single = self._merged(some) if k == 0 else self._encoded(some)
+                    together = (np.fromiter(chain.from_iterable(single), np.uint32), np.array(list(map(len, single)), np.int64))
+                found.append(together[0])
+                sizes.append(together[1])
         place = np.empty(len(words), np.int64)
         place[order] = np.arange(len(words)) + len(self.known)
         at = np.searchsorted(self.known, prints)
@@ -124,11 +133,15 @@ class Tokenizer:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each text start."""
         words, simple = find_pieces(column, self.lower)
-        prints, place, back = np.unique(words.fingerprints(), return_index=True, return_inverse=True)
+        found = pa.array(words.fingerprints()).dictionary_encode()
+        prints, back = found.dictionary.to_numpy(), found.indices.to_numpy()
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = ~among(prints, self.known)
-        if new.any():
+        new = np.flatnonzero(~among(prints, self.known))
+        if len(new):
+            new = new[np.argsort(prints[new])]
+            place = np.empty(len(prints), np.int64)
+            place[back] = np.arange(len(back))
             data, place = words.data.tobytes(), place[new]
             self.learn(prints[new], [data[a:b] for a, b in zip(words.start[place].tolist(), words.end[place].tolist())], simple[place])
         word = self.place[np.searchsorted(self.known, prints)][back]
@@ -155,17 +168,31 @@ def unfolded(column: pa.Array) -> list[np.ndarray]:
     return [low | high.astype("<u4") << 16 for low, high in halves]
 
 
-def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress the folded ids of each row, behind their size in bytes; this takes less than Spark's own compression."""
-    for batch in batches:
-        ids = [len(v).to_bytes(4, "little") + pa.compress(v, "zstd", asbytes=True) for v in batch.column("ids").to_pylist()]
-        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+def squeeze(rank: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compress the folded ids of each row, behind their size in bytes; this takes less than Spark's own compression.
 
+    ``rank`` holds a number for each id, lowest for those that occur most, so
+    that most of the numbers' upper bytes are alike.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = (planes(rank()[v]) for v in unfolded(batch.column("ids")))
+            ids = [len(v).to_bytes(4, "little") + pa.compress(v, "zstd", asbytes=True) for v in numbers]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+    return run
 
-def unsqueezed(column: pa.Array) -> list[np.ndarray]:
+
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with the lowest bytes of all before the next ones."""
+    return numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def unsqueezed(column: pa.Array, rank: np.ndarray) -> list[np.ndarray]:
     """The token ids of each row of a squeezed column."""
-    return unfolded(pa.array([pa.decompress(v[4:], int.from_bytes(v[:4], "little"), "zstd", asbytes=True)
-                              for v in column.to_pylist()], pa.binary()))
+    ids = np.empty(len(rank), "<u4")
+    ids[rank] = np.arange(len(rank))
+    whole = (pa.decompress(v[4:], int.from_bytes(v[:4], "little"), "zstd", asbytes=True) for v in column.to_pylist())
+    return [ids[np.frombuffer(v, "u1").reshape(4, -1).T.copy().view("<u4")[:, 0]] for v in whole]
 
 
 def tokenised(documents: DataFrame, carry: list[str], vocabulary: str, end_id: int) -> DataFrame:
@@ -180,13 +207,12 @@ def tokenised(documents: DataFrame, carry: list[str], vocabulary: str, end_id: i
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token ids with the number of this task's documents that hold them."""
-    total = np.zeros(0, np.int64)
-    for batch in (whole.slice(at, 32) for whole in batches for at in range(0, whole.num_rows, 32)):
-        pieces = unfolded(batch.column("ids"))
-        ids, owner = np.concatenate(pieces), np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
-        holds = np.zeros((len(pieces), max(int(ids.max()) + 1, len(total))), bool)
-        holds[owner, ids] = True
-        total = np.pad(total, (0, holds.shape[1] - len(total))) + holds.sum(axis=0)
+    total = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for ids in unfolded(batch.column("ids")):
+            if ids.max() >= len(total):
+                total = np.pad(total, (0, int(ids.max())))
+            total[ids] += 1  # once for each distinct id
     held = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["token", "holders"])
 
@@ -218,8 +244,10 @@ def _meetings(weight: Callable[[], np.ndarray], mean: float) -> Callable:
     return run
 
 
-def related_shards(tokens: DataFrame, weight: Callable[[], np.ndarray], mean: float, shards: int) -> DataFrame:
-    """The ``shard`` of every document, known by its ``order``, such that related documents share one.
+def related_shards(tokens: DataFrame, weight: Callable[[], np.ndarray], mean: float, most: int) -> DataFrame:
+    """The ``shard`` of every document, known by its ``order``, such that related ones share it.
+
+    A shard has ``most`` documents or fewer.
 
     ``weight`` holds the weight of every token, 0 for those that only one
     document holds. Under each pair of leading terms the document that comes
@@ -234,8 +262,11 @@ def related_shards(tokens: DataFrame, weight: Callable[[], np.ndarray], mean: fl
         "place").agg(F.max_by("leader", F.struct("often", -F.col("leader"))).alias("leader"))
     near = met.select("order", "place").distinct().join(chosen, "place", "left").select(
         "order", "place", F.coalesce("leader", "place").alias("leader"))
-    return materialize(near.repartitionByRange(shards, "leader", "place", "order").select(
-        "order", F.spark_partition_id().alias("shard")))
+    # The number of a row has the partition's number above 33 bits for the place in it.
+    row = F.monotonically_increasing_id()
+    return materialize(near.repartitionByRange("leader", "place", "order").sortWithinPartitions("leader", "place", "order").select(
+        "order", row.alias("row")).select("order", (F.shiftright("row", 33) * (1 << 20) + F.expr(
+            f"(row & {(1 << 33) - 1}) div {most}")).alias("shard")))
 
 
 class Index:
@@ -249,12 +280,13 @@ class Index:
         norm = K1 * (1 - B + B * length / length.mean())
         self.score = weight[self.term] * often * (K1 + 1) / (often + norm[self.piece])
         self.size = len(pieces)
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(self.term))])
 
     def like(self, ids: np.ndarray) -> np.ndarray:
         """BM25 score of every piece for the distinct terms of ``ids``."""
         terms = np.unique(ids)
-        low, high = (np.searchsorted(self.term, terms, side=s) for s in ("left", "right"))
-        size = high - low
+        low = self.first[terms]
+        size = self.first[terms + 1] - low
         at = np.arange(size.sum()) + np.repeat(low - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
         return np.bincount(self.piece[at], self.score[at], self.size)
 
@@ -267,23 +299,21 @@ def pack(pieces: list[np.ndarray], weight: np.ndarray, window: int) -> list[list
     index = Index([p[s:] if len(p) > s else p[:1] for p, s in zip(pieces, start)], weight)
     while left.any():
         seed = int(np.argmax(left))
-        sequence, room = [], window
-        for i in [seed, *(j for j in np.argsort(-index.like(pieces[seed][start[seed]:]), kind="stable").tolist() if j != seed)]:
-            if left[i]:
-                size = min(room, int(left[i]))
-                sequence.append((i, int(start[i]), size))
-                start[i] += size
-                left[i] -= size
-                room -= size
-                if not room:
-                    break
+        order = np.argsort(-index.like(pieces[seed][start[seed]:]), kind="stable")
+        order = np.concatenate([[seed], order[(left[order] > 0) & (order != seed)]])
+        before = np.cumsum(left[order]) - left[order]
+        order, before = order[before < window], before[before < window]
+        size = np.minimum(left[order], window - before)
+        sequence = list(zip(order.tolist(), start[order].tolist(), size.tolist()))
+        start[order] += size
+        left[order] -= size
         sequences.append(sequence)
     return sequences
 
 
-def _pack_shard(weight: Callable[[], np.ndarray], window: int) -> Callable:
+def _pack_shard(weight: Callable[[], np.ndarray], rank: Callable[[], np.ndarray], window: int) -> Callable:
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        pieces = unsqueezed(table.column("ids"))
+        pieces = unsqueezed(table.column("ids"), rank())
         order = np.lexsort((np.array([len(p) for p in pieces]), table.column("order").to_numpy()))
         table, pieces = table.select(["row"]).take(pa.array(order)), [pieces[i] for i in order]
         rows = [(i, start, size, number, offset)
@@ -309,8 +339,9 @@ def pack_documents(documents: DataFrame, carry: list[str], vocabulary: str, end_
     are packed as often as they occur.
     """
     spark = documents.sparkSession
-    tokens = materialize(tokenised(documents, carry, vocabulary, end_id))
-    total = tokens.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("ids") / 4).alias("tokens")).first()
+    tokens = materialize(tokenised(documents, carry, vocabulary, end_id).withColumns(
+        {"order": F.xxhash64("row", "ids"), "length": F.octet_length("ids") / 4}), "zstd")
+    total = tokens.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("tokens")).first()
     held = tokens.select("ids").mapInArrow(_holders, "token long, holders long").groupBy("token").agg(
         F.sum("holders").alias("holders")).toArrow()  # as many rows as the vocabulary has tokens, at most
     holders = np.zeros(max(held.column("token").to_pylist(), default=0) + 1)
@@ -318,21 +349,24 @@ def pack_documents(documents: DataFrame, carry: list[str], vocabulary: str, end_
     weight = spark.sparkContext.broadcast(np.log1p((total.n - holders + 0.5) / (holders + 0.5)))
     common = spark.sparkContext.broadcast(np.where(holders > 1, weight.value, 0))
     shards = 1 + int((total.tokens or 0) // shard_tokens)
-    tokens = tokens.withColumn("order", F.xxhash64("row", "ids"))
-    squeezed = tokens.mapInArrow(squeeze, tokens.schema)
+    tokens = tokens.drop("length")
+    rank = spark.sparkContext.broadcast(np.argsort(np.argsort(-holders, kind="stable")).astype(np.uint32))
+    squeezed = tokens.mapInArrow(squeeze(lambda: rank.value), tokens.schema)
     if shards > 1:
-        tokens = squeezed.join(related_shards(tokens, lambda: common.value, total.tokens / total.n, shards), "order")
+        tokens = squeezed.join(related_shards(
+            tokens, lambda: common.value, total.tokens / total.n, -(-total.n // shards)), "order")
     else:
         tokens = squeezed.withColumn("shard", F.lit(0))
     schema = T.StructType([tokens.schema["row"], *T.StructType.fromDDL(
         "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")])
     return tokens.groupBy("shard").applyInArrow(
-        _pack_shard(lambda: weight.value, window), schema)
+        _pack_shard(lambda: weight.value, lambda: rank.value, window), schema)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every token of every document lies in training sequences of 2048 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    limit_batches(spark)
     packed = pack_documents(spark.read.parquet(f"{root}/documents.parquet"), ["doc_id"], vocabulary)
     return packed.select("row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")

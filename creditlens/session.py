@@ -38,15 +38,24 @@ def recommended_conf() -> dict[str, str]:
     }
 
 
-def materialize(df: DataFrame) -> DataFrame:
+#: Bytes of a batch of rows on its way to Python. Counted in rows, a batch of long texts would take far more.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the memory that batches of long texts take on their way to Python, for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage: write it as a table in the shared checkpoint folder and reread it.
 
     Used for intermediate tables that several branches or jobs read. Each call
     writes a new folder under ``<spark.checkpoint.dir>/tables``, so a later
     call never sees rows of an earlier one, and a lost executor costs no
-    recomputation. The folders may be deleted once the results built on them
+    recomputation. ``compression`` is the session's unless given. The folders may be deleted once the results built on them
     have been written.
     """
     folder = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

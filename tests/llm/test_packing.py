@@ -54,11 +54,25 @@ def test_ids_take_less_room_when_moved():
     rng = np.random.default_rng(3)
     ids = [rng.zipf(1.3, 3000).clip(max=49_000).astype(np.uint32), np.array([1], np.uint32)]
     batch = pa.RecordBatch.from_pydict({"ids": pa.array([folded(i) for i in ids], pa.binary())})
-    moved = next(squeeze(iter([batch]))).column("ids")
-    assert all(np.array_equal(a, b) for a, b in zip(unsqueezed(moved), ids, strict=True))
+    rank = np.arange(50_000, dtype=np.uint32)[::-1]
+    moved = next(squeeze(lambda: rank)(iter([batch]))).column("ids")
+    assert all(np.array_equal(a, b) for a, b in zip(unsqueezed(moved, rank), ids, strict=True))
+    rank = np.arange(50_000, dtype=np.uint32)
+    moved = next(squeeze(lambda: rank)(iter([batch]))).column("ids")
     assert len(moved[0].as_py()) < 0.9 * len(pa.compress(folded(ids[0]), "lz4_raw", asbytes=True))
 
 
+def test_common_ids_take_least_room_wherever_they_stand_in_the_vocabulary():
+    rng = np.random.default_rng(4)
+    place = rng.permutation(50_000).astype(np.uint32)
+    ids = place[rng.zipf(1.3, 3000).clip(max=49_000)]
+    batch = pa.RecordBatch.from_pydict({"ids": pa.array([folded(ids)], pa.binary())})
+    rank = np.argsort(place).astype(np.uint32)
+    moved = next(squeeze(lambda: rank)(iter([batch]))).column("ids")
+    assert np.array_equal(unsqueezed(moved, rank)[0], ids)
+    assert len(moved[0].as_py()) < 0.9 * len(pa.compress(folded(ids), "zstd", asbytes=True))
+
+
 def test_like_pieces_score_highest():
     pieces = [np.array(p, np.uint32) for p in ([1, 2, 3, 4], [1, 2, 3, 5], [6, 7, 8, 9], [1, 6, 7, 7])]
     scores = Index(pieces, np.ones(10)).like(pieces[0])
